@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.sources.tables import checkpoint_root
+from touchline.sources.tables import checkpointed
 
 
 def with_ordinal(df: DataFrame, name: str = "ordinal", order=None) -> DataFrame:
@@ -23,10 +23,9 @@ def with_ordinal(df: DataFrame, name: str = "ordinal", order=None) -> DataFrame:
     The result is backed by a reliable checkpoint, so recomputing a lost
     partition gives the same numbers.
     """
-    checkpoint_root(df.sparkSession)
     cols = df.columns
     ordered = df.orderBy(*order) if order else df
-    fixed = ordered.checkpoint(eager=True)
+    fixed = checkpointed(ordered)
     tagged = fixed.select(
         *[F.col(f"`{c}`") for c in cols],
         F.spark_partition_id().alias("_pid"),

@@ -83,3 +83,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     root = checkpoint_root(spark)
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """`df` written to the shared checkpoint folder, its lineage cut.
+
+    A lost executor then re-reads the written partitions instead of
+    recomputing the plan that produced them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
