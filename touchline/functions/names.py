@@ -16,6 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchline.functions.shipping import ship_to_workers
+
 
 def repair_mojibake(text: str) -> str:
     """Undo UTF-8 read as Latin-1, when the text is exactly such a misreading."""
@@ -44,4 +46,5 @@ def _normalise_names(names: pd.Series) -> pd.Series:
 
 def normalised_name(c: Column) -> Column:
     """Column form of `normalise_name_text`."""
+    ship_to_workers()
     return _normalise_names(c)

@@ -341,3 +341,76 @@ def run_valuation_rescore(spark, tables_dir, model_path: str | None = None):
 
 def run_value_gaps(spark, tables_dir, n: int = 20):
     return value_gaps(run_features(spark, tables_dir), n)
+
+
+# --- the same results stated in SQL over the source tables, used as test oracles ----------
+
+_FEATURES_CTE = "WITH f AS ({features})"
+
+_SCORABLE = """
+  country_of_citizenship IS NOT NULL AND date_of_birth IS NOT NULL AND position IS NOT NULL
+  AND sub_position IS NOT NULL AND foot IS NOT NULL AND height_in_cm IS NOT NULL AND total_goals IS NOT NULL
+  AND "g/g" IS NOT NULL AND NOT isnan("g/g") AND "y/g" IS NOT NULL AND NOT isnan("y/g")
+  AND "r/g" IS NOT NULL AND NOT isnan("r/g") AND "m/g" IS NOT NULL AND NOT isnan("m/g")
+  AND total_assists IS NOT NULL AND "a/g" IS NOT NULL AND NOT isnan("a/g")
+  AND "g/s" IS NOT NULL AND NOT isnan("g/s")
+"""
+
+_TRAINABLE = _SCORABLE + """
+  AND player_id IS NOT NULL AND pretty_name IS NOT NULL
+  AND market_value_in_gbp IS NOT NULL AND NOT isnan(market_value_in_gbp)
+  AND highest_market_value_in_gbp IS NOT NULL AND NOT isnan(highest_market_value_in_gbp)
+"""
+
+
+def _with_features(body: str) -> str:
+    from touchline.plans.features import PLAYER_FEATURES_SQL
+
+    return _FEATURES_CTE.format(features=PLAYER_FEATURES_SQL) + "\n" + body
+
+
+LABEL_SPLIT_SQL = _with_features("SELECT player_id, market_value_in_gbp IS NOT NULL AS labelled FROM f")
+
+TRAINING_ROWS_SQL = _with_features(f"SELECT player_id, market_value_in_gbp FROM f WHERE {_TRAINABLE}")
+
+SCORING_ROWS_SQL = _with_features(
+    f"SELECT player_id, market_value_in_gbp IS NOT NULL AS labelled FROM f WHERE {_SCORABLE}"
+)
+
+CLEANING_COUNTS_SQL = _with_features(f"""
+SELECT count(*) AS feature_rows,
+       count(*) FILTER (WHERE market_value_in_gbp IS NOT NULL) AS labelled_rows,
+       count(*) FILTER (WHERE {_TRAINABLE}) AS training_rows,
+       count(*) FILTER (WHERE {_SCORABLE}) AS scoring_rows
+FROM f
+""")
+
+_CODES = """
+, v AS (
+  SELECT 'country_of_citizenship' AS feature, country_of_citizenship AS value FROM f
+  UNION ALL SELECT 'date_of_birth', strftime(date_of_birth, '%Y-%m-%d') FROM f
+  UNION ALL SELECT 'position', position FROM f
+  UNION ALL SELECT 'sub_position', sub_position FROM f
+  UNION ALL SELECT 'foot', foot FROM f
+), c AS (
+  SELECT feature, value, count(*) AS rows FROM v WHERE value IS NOT NULL GROUP BY feature, value
+), codes AS (
+  SELECT feature, value, rows,
+         CAST(row_number() OVER (PARTITION BY feature ORDER BY rows DESC, value) - 1 AS INTEGER) AS code
+  FROM c
+)
+"""
+
+CATEGORY_INDEX_SQL = _with_features(_CODES + "SELECT feature, value, rows, code FROM codes")
+
+ENCODE_CATEGORIES_SQL = _with_features(_CODES + f"""
+SELECT f.player_id,
+       (SELECT code FROM codes WHERE feature = 'country_of_citizenship' AND value = f.country_of_citizenship)
+         AS country_of_citizenship_index,
+       (SELECT code FROM codes WHERE feature = 'date_of_birth'
+          AND value = strftime(f.date_of_birth, '%Y-%m-%d')) AS date_of_birth_index,
+       (SELECT code FROM codes WHERE feature = 'position' AND value = f.position) AS position_index,
+       (SELECT code FROM codes WHERE feature = 'sub_position' AND value = f.sub_position) AS sub_position_index,
+       (SELECT code FROM codes WHERE feature = 'foot' AND value = f.foot) AS foot_index
+FROM f WHERE {_SCORABLE}
+""")
