@@ -24,7 +24,10 @@ def with_ordinal(df: DataFrame, name: str = "ordinal", order=None) -> DataFrame:
     partition gives the same numbers.
     """
     cols = df.columns
-    ordered = df.orderBy(*order) if order else df
+    # Rows equal in every sort key are interchangeable; a seeded random last
+    # key spreads a large run of such rows over several range partitions
+    # instead of one. The checkpoint below fixes the order it produced.
+    ordered = df.orderBy(*order, F.rand(17)) if order else df
     fixed = checkpointed(ordered)
     tagged = fixed.select(
         *[F.col(f"`{c}`") for c in cols],

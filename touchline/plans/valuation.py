@@ -251,7 +251,14 @@ def value_gaps(features: DataFrame, n: int = 20) -> DataFrame:
 
 
 def run_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return player_features(*read_tables(spark, tables_dir, "tm_players", "tm_appearances", "tm_games"))
+    """The feature table, computed once and stored in the checkpoint folder.
+
+    The valuation reads the features several times (codes, training rows,
+    scoring rows); storing them once means the appearances, the largest
+    input, are scanned once per run.
+    """
+    tables = read_tables(spark, tables_dir, "tm_players", "tm_appearances", "tm_games")
+    return checkpointed(player_features(*tables))
 
 
 def run_label_split(spark, tables_dir):
