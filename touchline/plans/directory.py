@@ -129,6 +129,30 @@ def name_dictionary(players_in_file_order: DataFrame, position: str = "file_posi
     )
 
 
+def market_value_numbers(mv_values: DataFrame) -> DataFrame:
+    """The market-value text as a number, with the form it was written in.
+
+    Forms: `plain` (digits), `grouped` (1,250,000), `decimal` (1250000.0),
+    `millions` (€1.25m), `thousands` (€800k), `missing` (null, empty or
+    `-`) and `unparsed` for anything else, whose number is null.
+    """
+    t = F.trim(F.col("market_value"))
+    digits = F.regexp_extract(t, r"([0-9][0-9,]*(?:\.[0-9]+)?)", 1)
+    number = F.regexp_replace(digits, ",", "").try_cast("double")
+    form = (
+        F.when(t.isNull() | (t == "") | (t == "-"), F.lit("missing"))
+        .when(t.rlike(r"^[0-9]+$"), F.lit("plain"))
+        .when(t.rlike(r"^[0-9]{1,3}(,[0-9]{3})+$"), F.lit("grouped"))
+        .when(t.rlike(r"^[0-9]+\.[0-9]+$"), F.lit("decimal"))
+        .when(t.rlike(r"^€?[0-9]+(\.[0-9]+)?m$"), F.lit("millions"))
+        .when(t.rlike(r"^€?[0-9]+(\.[0-9]+)?k$"), F.lit("thousands"))
+        .otherwise(F.lit("unparsed"))
+    )
+    scale = F.when(form == "millions", F.lit(1e6)).when(form == "thousands", F.lit(1e3)).otherwise(F.lit(1.0))
+    value = F.when(form.isin("plain", "grouped", "decimal", "millions", "thousands"), number * scale)
+    return mv_values.select("player", "market_value", value.alias("value"), form.alias("form"))
+
+
 def calendar_ages(tm_players: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Each transfer-market player's calendar-year age at `as_of`."""
     return tm_players.select(
@@ -143,6 +167,10 @@ def run_player_directory(spark: SparkSession, tables_dir: str, as_of=None) -> Da
     return player_directory(*read_tables(spark, tables_dir, "fd_players", "tm_players", "mv_values"), as_of)
 
 
+def run_market_value_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market_value_numbers(read_table(spark, tables_dir, "mv_values"))
+
+
 def run_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return name_matches(*read_tables(spark, tables_dir, "fd_players", "tm_players"))
 
@@ -236,3 +264,22 @@ SELECT row_number() OVER (ORDER BY playerID ASC NULLS FIRST, name ASC NULLS FIRS
          position ASC NULLS FIRST, foot ASC NULLS FIRST, market_value ASC NULLS FIRST) - 1 AS _c0, *
 FROM d
 """.format(directory=PLAYER_DIRECTORY_SQL)
+
+MARKET_VALUE_NUMBERS_SQL = """
+WITH t AS (SELECT player, market_value, trim(market_value) AS v FROM mv_values), f AS (
+  SELECT *, CASE WHEN v IS NULL OR v = '' OR v = '-' THEN 'missing'
+                 WHEN regexp_full_match(v, '[0-9]+') THEN 'plain'
+                 WHEN regexp_full_match(v, '[0-9]{1,3}(,[0-9]{3})+') THEN 'grouped'
+                 WHEN regexp_full_match(v, '[0-9]+\\.[0-9]+') THEN 'decimal'
+                 WHEN regexp_full_match(v, '€?[0-9]+(\\.[0-9]+)?m') THEN 'millions'
+                 WHEN regexp_full_match(v, '€?[0-9]+(\\.[0-9]+)?k') THEN 'thousands'
+                 ELSE 'unparsed' END AS form
+  FROM t
+)
+SELECT player, market_value,
+       CASE WHEN form IN ('plain', 'grouped', 'decimal', 'millions', 'thousands')
+            THEN TRY_CAST(replace(regexp_extract(v, '([0-9][0-9,]*(\\.[0-9]+)?)', 1), ',', '') AS DOUBLE)
+                 * CASE form WHEN 'millions' THEN 1e6 WHEN 'thousands' THEN 1e3 ELSE 1 END END AS value,
+       form
+FROM f
+"""
