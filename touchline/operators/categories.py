@@ -36,13 +36,15 @@ def fit_codes(df: DataFrame, columns: list[str]) -> DataFrame:
 def apply_codes(df: DataFrame, codes: DataFrame, columns: list[str], suffix: str = "_index") -> DataFrame:
     """Add `<column><suffix>` with each column's code; unknown values get null.
 
-    One left join per column against that column's slice of the code table;
-    Spark broadcasts a slice when its size allows.
+    One left join per column against that column's slice of the code table.
+    A slice has one row per distinct value of one category column (countries,
+    positions, feet, calendar dates of birth), a size set by the column's
+    domain rather than by the number of rows, so it is broadcast.
     """
     out = df
     for c in columns:
         slice_ = codes.where(F.col("feature") == F.lit(c)).select(
             F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"{c}{suffix}")
         )
-        out = out.join(slice_, category_text(out, c) == F.col(f"_v_{c}"), "left").drop(f"_v_{c}")
+        out = out.join(F.broadcast(slice_), category_text(out, c) == F.col(f"_v_{c}"), "left").drop(f"_v_{c}")
     return out

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import SHOT_RESULTS, SHOT_TYPES, present
+from touchline.operators.joins import left_join
 from touchline.sources.tables import read_tables
 
 # The checks, in report order; `repeated` counts rows beyond the first copy.
@@ -35,7 +36,7 @@ def _row_checks(shots: DataFrame, players: DataFrame, games: DataFrame) -> DataF
         "unknown_game": F.col("_g").isNull(),
         "unknown_shooter": F.col("_p").isNull(),
     }
-    joined = shots.join(known_games, "gameID", "left").join(known_players, "shooterID", "left")
+    joined = left_join(left_join(shots, known_games, ["gameID"]), known_players, ["shooterID"])
     return joined.select(*shots.columns, *[v.alias(k) for k, v in flags.items()])
 
 
