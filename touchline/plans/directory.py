@@ -19,7 +19,7 @@ from touchline.functions.columns import calendar_age
 from touchline.functions.names import normalised_name
 from touchline.operators.joins import full_outer, left_anti
 from touchline.operators.topk import top_k
-from touchline.sources.csv_io import load_directory, write_indexed_csv
+from touchline.sources.csv_io import load_directory, read_market_values_csv, write_indexed_csv
 from touchline.sources.schemas import FD_PLAYERS
 from touchline.sources.tables import read_in_file_order, read_table, read_tables, scratch_path, table_path
 
@@ -199,6 +199,22 @@ def run_name_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return name_dictionary(players)
 
 
+def player_directory_job(
+    spark: SparkSession, tables_dir: str, out_path: str, market_values_text: str | None = None, as_of=None
+) -> DataFrame:
+    """Build the directory and store it as text with its 0-based ordinal.
+
+    The market-value list is read from `;`-separated text when
+    `market_values_text` names it, else from the tables folder.
+    """
+    fd_players, tm_players = read_tables(spark, tables_dir, "fd_players", "tm_players")
+    values = (read_market_values_csv(spark, market_values_text) if market_values_text
+              else read_table(spark, tables_dir, "mv_values"))
+    directory = player_directory(fd_players, tm_players, values, as_of)
+    store_directory(directory, out_path)
+    return directory
+
+
 def run_csv_sink_indexed(spark: SparkSession, tables_dir: str, out_path: str | None = None, as_of=None):
     """Store the directory with its ordinal, then read the folder back."""
     target = out_path or scratch_path(spark, "player-directory")

@@ -9,6 +9,8 @@ than any other group.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,6 +128,30 @@ def shot_map_outline(map_rows: DataFrame, k: int = 100) -> DataFrame:
     return outline_points(one.withColumn("_map", F.lit(0)), ["_map"], k).drop("_map")
 
 
+@dataclass(frozen=True)
+class ShotMap:
+    """The three parts of a shot map: points with ellipse, outline, table."""
+
+    points: DataFrame
+    outline: DataFrame
+    table: DataFrame
+
+
+def shot_map_job(
+    spark: SparkSession, tables_dir: str, shooter_id=1, result=NO_FILTER, shot_type=NO_FILTER,
+    out_path: str | None = None, k: int = 100,
+) -> ShotMap:
+    """The shot map with its k-point outline and its table; stored when `out_path` is given."""
+    shots, players, games = read_tables(spark, tables_dir, "fd_shots", "fd_players", "fd_games")
+    points = shot_map(shots, players, games, shooter_id, result, shot_type)
+    out = ShotMap(points, shot_map_outline(points, k), points.select(*SHOT_TABLE_COLUMNS))
+    if out_path:
+        out.points.write.mode("overwrite").parquet(f"{out_path}/points")
+        out.outline.write.mode("overwrite").parquet(f"{out_path}/outline")
+        out.table.write.mode("overwrite").parquet(f"{out_path}/table")
+    return out
+
+
 # --- jobs over a folder of source tables -------------------------------------------------
 
 

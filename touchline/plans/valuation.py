@@ -239,6 +239,20 @@ def valuation_rescore(features: DataFrame, model_path: str) -> DataFrame:
     return model.score(scoring_rows(features)).select("player_id", "prediction")
 
 
+def valuation_model_job(spark: SparkSession, tables_dir: str, model_path: str) -> ValuationModel:
+    """Fit codes and coefficients on the current features and store them."""
+    model = fit_valuation(run_features(spark, tables_dir))
+    model.store(model_path)
+    return model
+
+
+def valuation_rescore_job(spark: SparkSession, tables_dir: str, model_path: str, out_path: str) -> DataFrame:
+    """Score the current features with a stored model and write the scored table."""
+    scored = valuation_rescore(run_features(spark, tables_dir), model_path)
+    scored.write.mode("overwrite").parquet(out_path)
+    return scored
+
+
 def value_gaps(features: DataFrame, n: int = 20) -> DataFrame:
     """The labelled players the model values most above their market value."""
     errors = absolute_error(features).withColumn("gap", F.col("prediction") - F.col(LABEL))
