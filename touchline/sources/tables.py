@@ -28,6 +28,18 @@ def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataF
     return [read_table(spark, tables_dir, n) for n in names]
 
 
+def register_views(spark: SparkSession, tables_dir: str) -> list[str]:
+    """Register every source table as a temporary view named after it.
+
+    After this, `spark.sql("SELECT ... FROM fd_shots JOIN fd_players ...")`
+    plans the same way as the DataFrame jobs; the views are lazy scans with
+    the declared schemas.
+    """
+    for name in SOURCES:
+        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+    return list(SOURCES)
+
+
 def read_in_file_order(
     spark: SparkSession, path: str, schema, position: str = "file_position"
 ) -> DataFrame:
