@@ -33,18 +33,29 @@ def fit_codes(df: DataFrame, columns: list[str]) -> DataFrame:
     return counted.select("feature", "value", "rows", (F.row_number().over(rank) - 1).cast("int").alias("code"))
 
 
-def apply_codes(df: DataFrame, codes: DataFrame, columns: list[str], suffix: str = "_index") -> DataFrame:
+# Largest code slice (distinct values of one column) that is broadcast.
+BROADCAST_CODES = 2_000_000
+
+
+def apply_codes(
+    df: DataFrame, codes: DataFrame, columns: list[str], suffix: str = "_index",
+    broadcast_limit: int = BROADCAST_CODES,
+) -> DataFrame:
     """Add `<column><suffix>` with each column's code; unknown values get null.
 
     One left join per column against that column's slice of the code table.
     A slice has one row per distinct value of one category column (countries,
-    positions, feet, calendar dates of birth), a size set by the column's
-    domain rather than by the number of rows, so it is broadcast.
+    positions, feet, calendar dates of birth). The slice sizes are counted
+    first (one small aggregate of the code table); a slice within
+    `broadcast_limit` rows is broadcast, a larger one is joined by shuffle.
     """
+    sizes = {r["feature"]: r["n"] for r in codes.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
     out = df
     for c in columns:
         slice_ = codes.where(F.col("feature") == F.lit(c)).select(
             F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"{c}{suffix}")
         )
-        out = out.join(F.broadcast(slice_), category_text(out, c) == F.col(f"_v_{c}"), "left").drop(f"_v_{c}")
+        if sizes.get(c, 0) <= broadcast_limit:
+            slice_ = F.broadcast(slice_)
+        out = out.join(slice_, category_text(out, c) == F.col(f"_v_{c}"), "left").drop(f"_v_{c}")
     return out
