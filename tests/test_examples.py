@@ -1,4 +1,7 @@
-"""Small worked examples with hand-computed results, including odd rows."""
+"""Small worked examples with hand-computed results, including odd rows.
+
+All players, matches and values below are made up for the tests.
+"""
 
 import datetime as dt
 import math

@@ -192,3 +192,20 @@ def test_keyed_table_replay_changes_nothing(spark):
     before = sorted(map(tuple, table.read(spark).collect()))
     table.write_batch(second, 1)
     assert sorted(map(tuple, table.read(spark).collect())) == before == [(1, "a"), (2, "c"), (3, "d")]
+    table.compact(spark, 1)
+    table.write_batch(spark.createDataFrame([(1, "e")], schema), 2)
+    assert sorted(map(tuple, table.read(spark).collect())) == [(1, "e"), (2, "c"), (3, "d")]
+    table.write_batch(second, 1)
+    table.compact(spark, 1)
+    assert sorted(map(tuple, table.read(spark).collect())) == [(1, "e"), (2, "c"), (3, "d")]
+
+
+def test_keyed_table_compacts_on_schedule(spark):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    table = KeyedTable(os.path.join(tempfile.mkdtemp(), "t"), ("k",), schema)
+    for b in range(7):
+        table.write_and_compact(spark.createDataFrame([(b % 3, b)], schema), b, compact_every=3)
+    assert sorted(map(tuple, table.read(spark).collect())) == [(0, 6), (1, 4), (2, 5)]
+    assert spark.read.parquet(table.path + "/_snapshots").count() == 2

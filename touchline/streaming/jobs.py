@@ -101,7 +101,7 @@ def stream_shot_counts(
     )
     store = shot_counts_table(table)
     writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: store.write_batch(batch, batch_id)
+        lambda batch, batch_id: store.write_and_compact(batch, batch_id)
     )
     return _finish(writer, checkpoint, available_now)
 
@@ -138,7 +138,7 @@ def stream_goal_windows(
     )
     store = goal_windows_table(table)
     writer = per_day.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: store.write_batch(batch, batch_id)
+        lambda batch, batch_id: store.write_and_compact(batch, batch_id)
     )
     return _finish(writer, checkpoint, available_now)
 
@@ -187,7 +187,7 @@ def stream_career_totals(
     stream = file_stream(spark, landing, TM_APPEARANCES, max_files_per_trigger)
     store = career_totals_table(table)
     writer = career_totals(stream).writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: store.write_batch(batch, batch_id)
+        lambda batch, batch_id: store.write_and_compact(batch, batch_id)
     )
     return _finish(writer, checkpoint, available_now)
 
@@ -204,7 +204,7 @@ def _upsert_batch(store: KeyedTable, quarantine: str, batch: DataFrame, batch_id
     cols = [f.name for f in store.schema.fields]
     key = F.col(store.keys[0])
     batch.where(key.isNull()).select(*cols).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-    store.write_batch(batch.where(key.isNotNull()), batch_id, order=[F.col(c) for c in FILE_ORDER])
+    store.write_and_compact(batch.where(key.isNotNull()), batch_id, order=[F.col(c) for c in FILE_ORDER])
 
 
 def upsert_stream(

@@ -1,15 +1,18 @@
 """A stored table with one current row per key, updated batch by batch.
 
-Each batch writes only its own rows, into its own folder `batch_id=<n>`
-under the table path, replacing that folder if the batch runs again. A
-replayed batch (after a failure, a streaming engine re-runs a batch with
-the same id and the same input) therefore rewrites the same folder with the
-same rows, and the table stays exactly-once without any coordination.
-
-Reading resolves the current row per key: the row of the highest batch,
-and inside a batch the highest `order` value. The work of a batch is
-proportional to the batch, not to the table; reading is one aggregation
-that Spark combines map-side.
+Layout under the table path:
+
+* `log/batch_id=<n>/` holds the rows written by batch n. A batch replaces
+  its own folder when it runs again, so a replayed batch (a streaming
+  engine re-runs a cut-off batch with the same id and input) rewrites the
+  same rows and the table stays exactly-once without coordination.
+* `snapshot/upto=<n>/` holds the whole current table as of batch n, written
+  by `compact`; `_snapshots` lists the finished snapshots, one row each,
+  appended only after the snapshot's files are complete.
+
+Reading takes the newest finished snapshot and the batches after it, and
+keeps per key the row of the highest batch. The work of a batch is
+proportional to the batch; compaction bounds what a read has to resolve.
 """
 
 from __future__ import annotations
@@ -24,44 +27,85 @@ from pyspark.sql import types as T
 BATCH = "batch_id"
 
 
+def _missing(err: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     path: str
     keys: tuple[str, ...]
     schema: T.StructType
 
+    @property
+    def columns(self) -> list[str]:
+        return [f.name for f in self.schema.fields]
+
+    def _latest(self, rows: DataFrame, order) -> DataFrame:
+        values = [c for c in self.columns if c not in self.keys]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*[F.col(c) for c in values]), order).alias("_v"))
+        return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*self.columns)
+
     def write_batch(self, rows: DataFrame, batch_id: int, order: list | None = None) -> None:
         """Store a batch's rows, keeping the last row per key inside the batch.
 
         `order` (columns) ranks rows of one key inside the batch; without it
         the batch must hold at most one row per key.
         """
-        cols = [f.name for f in self.schema.fields]
         if order:
-            values = [c for c in cols if c not in self.keys]
-            latest = rows.groupBy(*self.keys).agg(
-                F.max_by(F.struct(*[F.col(c) for c in values]), F.struct(*order)).alias("_v")
-            )
-            rows = latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-        rows.select(*cols).write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
+            rows = self._latest(rows, F.struct(*order))
+        rows.select(*self.columns).write.mode("overwrite").parquet(f"{self.path}/log/{BATCH}={batch_id}")
+
+    def _snapshot_upto(self, spark: SparkSession) -> int | None:
+        try:
+            row = spark.read.schema("upto long").parquet(f"{self.path}/_snapshots").agg(F.max("upto")).first()
+        except AnalysisException as err:
+            if _missing(err):
+                return None
+            raise
+        return row[0] if row else None
 
     def _log(self, spark: SparkSession) -> DataFrame | None:
         schema = T.StructType(list(self.schema.fields) + [T.StructField(BATCH, T.LongType())])
         try:
-            return spark.read.schema(schema).parquet(self.path)
+            return spark.read.schema(schema).parquet(f"{self.path}/log")
         except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            if _missing(err):
                 return None
             raise
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current row of every key."""
-        cols = [f.name for f in self.schema.fields]
+    def _versions(self, spark: SparkSession) -> DataFrame | None:
+        """Snapshot rows (as batch `upto`) and the logged batches after it."""
         log = self._log(spark)
+        upto = self._snapshot_upto(spark)
+        if upto is None:
+            return log
+        snap = spark.read.schema(self.schema).parquet(f"{self.path}/snapshot/upto={upto}").withColumn(
+            BATCH, F.lit(upto).cast("long")
+        )
         if log is None:
+            return snap
+        return snap.unionByName(log.where(F.col(BATCH) > F.lit(upto)))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current row of every key."""
+        versions = self._versions(spark)
+        if versions is None:
             return spark.createDataFrame([], self.schema)
-        values = [c for c in cols if c not in self.keys]
-        latest = log.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*[F.col(c) for c in values]), F.col(BATCH)).alias("_v")
-        )
-        return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*cols)
+        return self._latest(versions, F.col(BATCH))
+
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Write the current table as of batch `upto` as a snapshot, then list it."""
+        versions = self._versions(spark)
+        if versions is None:
+            return
+        current = self._latest(versions.where(F.col(BATCH) <= F.lit(upto)), F.col(BATCH))
+        current.write.mode("overwrite").parquet(f"{self.path}/snapshot/upto={upto}")
+        spark.createDataFrame([(upto,)], "upto long").write.mode("append").parquet(f"{self.path}/_snapshots")
+
+    def write_and_compact(self, rows: DataFrame, batch_id: int, order: list | None = None,
+                          compact_every: int | None = 100) -> None:
+        """`write_batch`, then a snapshot after every `compact_every` batches."""
+        self.write_batch(rows, batch_id, order)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            self.compact(rows.sparkSession, batch_id)
