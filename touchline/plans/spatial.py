@@ -117,7 +117,11 @@ def shot_map(
     ellipse = moments(points, ["shooterID"], F.col("x"), F.col("y")).select(
         "shooterID", *ellipse_columns(n_std)
     )
-    return points.join(F.broadcast(ellipse), "shooterID").select(
+    # With a shooter id the ellipse table has one row; without one it has a
+    # row per shooter, and Spark picks the join from its size.
+    if shooter_id is not None:
+        ellipse = F.broadcast(ellipse)
+    return points.join(ellipse, "shooterID").select(
         *SHOT_TABLE_COLUMNS, "x", "y", *ELLIPSE_COLUMNS
     )
 
