@@ -12,9 +12,42 @@ CASES = [
     (FN.run_player_form, FN.PLAYER_FORM_SQL),
     (FN.run_assist_pairs, FN.ASSIST_PAIRS_SQL),
     (D.run_market_value_numbers, D.MARKET_VALUE_NUMBERS_SQL),
+    (FN.run_goal_timing, FN.GOAL_TIMING_SQL),
 ]
 
 
+def test_directory_reconciled_matches_brute_force(spark, sf):
+    import datetime as dt
+
+    import pyarrow.parquet as pq
+
+    from touchline.functions.names import normalise_name_text
+
+    fd = pq.read_table(f"{sf}/fd_players.parquet").to_pylist()
+    tm = pq.read_table(f"{sf}/tm_players.parquet").to_pylist()
+    mv_rows = {tuple(r.values()) for r in pq.read_table(f"{sf}/mv_values.parquet").to_pylist()}
+    numbers = {(r["player"], r["market_value"]): (r["value"], r["form"])
+               for r in D.run_market_value_numbers(spark, sf).collect()}
+    listed = {}
+    for player, value, age, position in mv_rows:
+        key = normalise_name_text(player) if player is not None else None
+        if key:
+            listed.setdefault(key, []).append(numbers[(player, value)])
+    want = []
+    for p in fd:
+        kp = normalise_name_text(p["name"]) if p["name"] is not None else None
+        for t in tm:
+            kt = normalise_name_text(t["pretty_name"]) if t["pretty_name"] is not None else None
+            if kp and kp == kt:
+                dob = t["date_of_birth"]
+                base = (p["playerID"], t["player_id"], kp, dob, None if dob is None else 2022 - dob.year)
+                for v in listed.get(kp, [(None, None)]):
+                    want.append(base + v)
+    got = [(r["playerID"], r["player_id"], r["match_key"], r["date_of_birth"], r["age"], r["listed_value"],
+            r["listed_form"]) for r in D.run_directory_reconciled(spark, sf, as_of=dt.date(2022, 6, 1)).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf, duck, job, sql):
     assert_same_rows(job(spark, sf), sql_rows(duck, sql))

@@ -152,6 +152,40 @@ def market_value_numbers(mv_values: DataFrame) -> DataFrame:
     return mv_values.select("player", "market_value", value.alias("value"), form.alias("form"))
 
 
+RECONCILED_COLUMNS = [
+    "playerID", "player_id", "name", "pretty_name", "match_key", "exact_name", "country_of_birth",
+    "date_of_birth", "age", "position", "foot", "market_value_in_gbp", "listed_value", "listed_form",
+]
+
+
+def directory_reconciled(
+    fd_players: DataFrame, tm_players: DataFrame, mv_values: DataFrame, as_of: dt.date | str | None = None
+) -> DataFrame:
+    """The directory on normalised names, with market values parsed.
+
+    Players of the two sources pair when their normalised names agree (case,
+    accents, spacing and mis-decoded text ignored). Each pair takes the
+    market-value rows whose normalised name agrees too, exact repeated rows
+    of the list counted once, with the value parsed to a number; a pair
+    without a listed value keeps one row with null listing columns.
+    """
+    pairs = name_reconcile(fd_players, tm_players)
+    attrs = tm_players.select(
+        "player_id", "country_of_birth", "date_of_birth", "position", "foot", "market_value_in_gbp"
+    )
+    listed = market_value_numbers(mv_values.dropDuplicates()).select(
+        normalised_name(F.col("player")).alias("match_key"),
+        F.col("value").alias("listed_value"), F.col("form").alias("listed_form"),
+    ).where(F.length("match_key") > 0)
+    joined = pairs.join(attrs, "player_id").join(listed, "match_key", "left")
+    return joined.select(
+        "playerID", "player_id", F.col("fd_name").alias("name"), F.col("tm_name").alias("pretty_name"),
+        "match_key", F.col("exact").alias("exact_name"), "country_of_birth", "date_of_birth",
+        calendar_age(F.col("date_of_birth"), as_of).alias("age"), "position", "foot", "market_value_in_gbp",
+        "listed_value", "listed_form",
+    )
+
+
 def calendar_ages(tm_players: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Each transfer-market player's calendar-year age at `as_of`."""
     return tm_players.select(
@@ -166,6 +200,10 @@ def run_player_directory(spark: SparkSession, tables_dir: str, as_of=None) -> Da
     return player_directory(*read_tables(spark, tables_dir, "fd_players", "tm_players", "mv_values"), as_of)
 
 
+def run_directory_reconciled(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return directory_reconciled(*read_tables(spark, tables_dir, "fd_players", "tm_players", "mv_values"), as_of)
+
+
 def run_market_value_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market_value_numbers(read_table(spark, tables_dir, "mv_values"))
 

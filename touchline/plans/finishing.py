@@ -89,6 +89,23 @@ def assist_pairs(shots: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
+def goal_timing(shots: DataFrame, games: DataFrame, interval: int = 15) -> DataFrame:
+    """Per league and interval of match minutes: shots, goals, expected goals.
+
+    Intervals start at 0, 15, 30, ... (minute // interval * interval);
+    stoppage time counts in the interval its minute falls into. Shots are
+    reduced per game and interval before meeting the games.
+    """
+    start = (F.floor(F.col("minute") / F.lit(interval)) * F.lit(interval)).cast("int")
+    per_game = shots.where(F.col("minute").isNotNull()).groupBy("gameID", start.alias("from_minute")).agg(
+        F.count(F.lit(1)).alias("shots"), F.count_if(_goal()).alias("goals"), F.sum("xGoal").alias("xg")
+    )
+    joined = per_game.join(games.select("gameID", "leagueID"), "gameID")
+    return joined.groupBy("leagueID", "from_minute").agg(
+        F.sum("shots").alias("shots"), F.sum("goals").alias("goals"), F.sum("xg").alias("expected_goals")
+    )
+
+
 # --- jobs over a folder of source tables -------------------------------------------------
 
 
@@ -108,6 +125,23 @@ def run_assist_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assist_pairs(*read_tables(spark, tables_dir, "fd_shots", "fd_players"))
 
 
+def run_goal_timing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return goal_timing(*read_tables(spark, tables_dir, "fd_shots", "fd_games"))
+
+
+GOAL_TIMING_SQL = """
+WITH p AS (
+  SELECT gameID, CAST(floor(minute / 15) * 15 AS INTEGER) AS from_minute, count(*) AS shots,
+         count(*) FILTER (WHERE shotResult = 'Goal') AS goals, sum(xGoal) AS xg
+  FROM fd_shots WHERE minute IS NOT NULL GROUP BY 1, 2
+)
+SELECT g.leagueID, p.from_minute, CAST(sum(p.shots) AS BIGINT) AS shots, CAST(sum(p.goals) AS BIGINT) AS goals,
+       sum(p.xg) AS expected_goals
+FROM p JOIN fd_games g ON g.gameID = p.gameID
+GROUP BY g.leagueID, p.from_minute
+"""
+
+
 # --- the same results stated in SQL over the source tables, used as test oracles ----------
 
 SITUATION_CONVERSION_SQL = """
