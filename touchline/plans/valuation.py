@@ -255,9 +255,10 @@ def valuation_rescore_job(spark: SparkSession, tables_dir: str, model_path: str,
 
 def value_gaps(features: DataFrame, n: int = 20) -> DataFrame:
     """The labelled players the model values most above their market value."""
-    errors = absolute_error(features).withColumn("gap", F.col("prediction") - F.col(LABEL))
-    named = errors.join(features.select("player_id", "pretty_name"), "player_id")
-    ranked = top_k(named, n, [F.desc("gap"), F.asc("player_id")])
+    scored = fit_valuation(features).score(training_rows(features))
+    gaps = scored.select("player_id", "pretty_name", LABEL, "prediction",
+                         (F.col("prediction") - F.col(LABEL)).alias("gap"))
+    ranked = top_k(gaps, n, [F.desc("gap"), F.asc("player_id")])
     return ranked.select("rank", "player_id", "pretty_name", LABEL, "prediction", "gap")
 
 
