@@ -9,9 +9,13 @@ the number of rows.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.sources.tables import checkpointed
+
 
 def category_text(df: DataFrame, col: str) -> Column:
     """A category as text; dates become YYYY-MM-DD."""
@@ -33,29 +37,44 @@ def fit_codes(df: DataFrame, columns: list[str]) -> DataFrame:
     return counted.select("feature", "value", "rows", (F.row_number().over(rank) - 1).cast("int").alias("code"))
 
 
-# Largest code slice (distinct values of one column) that is broadcast.
-BROADCAST_CODES = 2_000_000
+# Most code rows (distinct values over all category columns) kept as a
+# dictionary on the driver and broadcast; a larger table stays distributed.
+DICTIONARY_LIMIT = 200_000
+
+
+@dataclass(frozen=True)
+class Codes:
+    """A fitted code table and whether it is small enough to broadcast."""
+
+    table: DataFrame
+    small: bool
+
+
+def settle_codes(codes: DataFrame, limit: int = DICTIONARY_LIMIT) -> Codes:
+    """Fix a fitted code table for repeated use, checking its size.
+
+    At most `limit` + 1 rows are fetched: within the limit the table becomes
+    a local relation, whose size Spark knows exactly; beyond it the table is
+    checkpointed to the shared folder and joined by shuffle.
+    """
+    rows = codes.limit(limit + 1).collect()
+    if len(rows) <= limit:
+        return Codes(codes.sparkSession.createDataFrame(rows, codes.schema), True)
+    return Codes(checkpointed(codes), False)
 
 
-def apply_codes(
-    df: DataFrame, codes: DataFrame, columns: list[str], suffix: str = "_index",
-    broadcast_limit: int = BROADCAST_CODES,
-) -> DataFrame:
+def apply_codes(df: DataFrame, codes: Codes, columns: list[str], suffix: str = "_index") -> DataFrame:
     """Add `<column><suffix>` with each column's code; unknown values get null.
 
-    One left join per column against that column's slice of the code table.
-    A slice has one row per distinct value of one category column (countries,
-    positions, feet, calendar dates of birth). The slice sizes are counted
-    first (one small aggregate of the code table); a slice within
-    `broadcast_limit` rows is broadcast, a larger one is joined by shuffle.
+    One left join per column against that column's slice of the code table,
+    broadcast when the table passed the size check.
     """
-    sizes = {r["feature"]: r["n"] for r in codes.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
     out = df
     for c in columns:
-        slice_ = codes.where(F.col("feature") == F.lit(c)).select(
+        slice_ = codes.table.where(F.col("feature") == F.lit(c)).select(
             F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"{c}{suffix}")
         )
-        if sizes.get(c, 0) <= broadcast_limit:
+        if codes.small:
             slice_ = F.broadcast(slice_)
         out = out.join(slice_, category_text(out, c) == F.col(f"_v_{c}"), "left").drop(f"_v_{c}")
     return out

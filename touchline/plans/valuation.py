@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.categories import apply_codes, fit_codes
+from touchline.operators.categories import Codes, apply_codes, fit_codes, settle_codes
 from touchline.operators.regression import (
     LinearModel,
     approx_quantiles,
@@ -85,16 +85,17 @@ def category_index(features: DataFrame) -> DataFrame:
     return fit_codes(features, CATEGORIES)
 
 
-def encode(rows: DataFrame, codes: DataFrame) -> DataFrame:
+def encode(rows: DataFrame, codes: Codes | DataFrame) -> DataFrame:
     """Add the five `<column>_index` codes; a value without a code gets null."""
-    return apply_codes(rows, codes, CATEGORIES)
+    settled = codes if isinstance(codes, Codes) else settle_codes(codes)
+    return apply_codes(rows, settled, CATEGORIES)
 
 
 @dataclass(frozen=True)
 class ValuationModel:
     """The category codes and the linear model over the coded features."""
 
-    codes: DataFrame
+    codes: Codes
     linear: LinearModel
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -103,12 +104,12 @@ class ValuationModel:
 
     def store(self, path: str) -> None:
         """Write codes and coefficients as two tables under `path`."""
-        self.codes.write.mode("overwrite").parquet(f"{path}/codes")
-        self.linear.table(self.codes.sparkSession).write.mode("overwrite").parquet(f"{path}/coefficients")
+        self.codes.table.write.mode("overwrite").parquet(f"{path}/codes")
+        self.linear.table(self.codes.table.sparkSession).write.mode("overwrite").parquet(f"{path}/coefficients")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> ValuationModel:
-        codes = spark.read.parquet(f"{path}/codes")
+        codes = settle_codes(spark.read.parquet(f"{path}/codes"))
         linear = LinearModel.from_table(spark.read.parquet(f"{path}/coefficients"))
         return ValuationModel(codes, linear)
 
@@ -116,10 +117,11 @@ class ValuationModel:
 def fit_valuation(features: DataFrame, train: DataFrame | None = None) -> ValuationModel:
     """Fit codes on all feature rows and least squares on `train`.
 
-    `train` defaults to all training rows. The encoded training table is
-    checkpointed once so the fit does not recompute the feature joins.
+    `train` defaults to all training rows. The code table is settled once
+    (size-checked, then kept local or checkpointed) for the fit and every
+    later scoring.
     """
-    codes = checkpointed(category_index(features))
+    codes = settle_codes(category_index(features))
     train = training_rows(features) if train is None else train
     encoded = encode(train, codes).select(*MODEL_INPUTS, LABEL)
     linear = fit_least_squares(encoded, MODEL_INPUTS, LABEL)
