@@ -4,6 +4,7 @@ import pytest
 
 from tests.conftest import assert_same_rows, sql_rows
 from touchline.plans import directory as D
+from touchline.plans import features as FT
 from touchline.plans import finishing as FN
 
 CASES = [
@@ -13,9 +14,31 @@ CASES = [
     (FN.run_assist_pairs, FN.ASSIST_PAIRS_SQL),
     (D.run_market_value_numbers, D.MARKET_VALUE_NUMBERS_SQL),
     (FN.run_goal_timing, FN.GOAL_TIMING_SQL),
+    (FN.run_shot_geometry, FN.SHOT_GEOMETRY_SQL),
+    (FT.run_season_form_change, FT.SEASON_FORM_CHANGE_SQL),
 ]
 
 
+def test_valuation_error_by_position_matches_scores(spark, sf):
+    import math
+
+    from touchline.plans import valuation as V
+
+    features = V.run_features(spark, sf)
+    errors = {}
+    positions = {r["player_id"]: r["position"] for r in V.training_rows(features).collect()}
+    for r in V.absolute_error(features).collect():
+        errors.setdefault(positions[r["player_id"]], []).append(r["prediction"] - r["market_value_in_gbp"])
+    got = {r["position"]: r for r in V.valuation_error_by_position(features).collect()}
+    assert set(got) == set(errors)
+    for pos, errs in errors.items():
+        row = got[pos]
+        assert row["rows"] == len(errs)
+        assert math.isclose(row["mae"], sum(abs(e) for e in errs) / len(errs), rel_tol=1e-9)
+        assert math.isclose(row["rmse"], math.sqrt(sum(e * e for e in errs) / len(errs)), rel_tol=1e-9)
+        assert math.isclose(row["bias"], sum(errs) / len(errs), rel_tol=1e-6, abs_tol=1e-3)
+
+
 def test_directory_reconciled_matches_brute_force(spark, sf):
     import datetime as dt
 

@@ -9,7 +9,7 @@ computed separately for that reason and meet only as one row per player.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import ratio
@@ -78,6 +78,26 @@ def player_season_stats(appearances: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
+def season_form_change(appearances: DataFrame, games: DataFrame) -> DataFrame:
+    """Per player and season: goals per game, and the change since the player's previous season.
+
+    The previous season is the player's last earlier season with an
+    appearance; appearances of unknown games or seasons are left out. The
+    window per player runs over that player's seasons, a handful of rows.
+    """
+    stats = player_season_stats(appearances, games).where(F.col("season").isNotNull())
+    per = stats.select(
+        "player_id", "season", "appearances", "goals",
+        ratio(F.col("goals"), F.col("appearances")).alias("goals_per_game"),
+    )
+    before = Window.partitionBy("player_id").orderBy("season")
+    return per.select(
+        "*",
+        F.lag("season").over(before).alias("previous_season"),
+        F.lag("goals_per_game").over(before).alias("previous_goals_per_game"),
+    ).withColumn("change", F.col("goals_per_game") - F.col("previous_goals_per_game"))
+
+
 def orphan_appearances(appearances: DataFrame, games: DataFrame, players: DataFrame) -> DataFrame:
     """Appearances without a game id, or naming an unknown game or player.
 
@@ -153,6 +173,10 @@ def run_player_season_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return player_season_stats(*read_tables(spark, tables_dir, "tm_appearances", "tm_games"))
 
 
+def run_season_form_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return season_form_change(*read_tables(spark, tables_dir, "tm_appearances", "tm_games"))
+
+
 def run_orphan_appearances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orphan_appearances(*read_tables(spark, tables_dir, "tm_appearances", "tm_games", "tm_players"))
 
@@ -215,3 +239,18 @@ SELECT p.player_id, p.pretty_name, p.date_of_birth, p.country_of_citizenship, p.
        t.games::DOUBLE / nullif(s.seasons, 0) AS "g/s"
 FROM tm_players p JOIN t ON t.player_id = p.player_id JOIN s ON s.player_id = p.player_id
 """.format(totals=CAREER_TOTALS_SQL, seasons=DISTINCT_SEASONS_SQL)
+
+SEASON_FORM_CHANGE_SQL = """
+WITH s AS (
+  SELECT a.player_id, g.season, count(*) AS appearances, CAST(sum(a.goals) AS BIGINT) AS goals
+  FROM tm_appearances a JOIN tm_games g ON g.game_id = a.game_id
+  WHERE g.season IS NOT NULL
+  GROUP BY a.player_id, g.season
+), r AS (
+  SELECT *, goals::DOUBLE / appearances AS goals_per_game FROM s
+), l AS (
+  SELECT *, lag(season) OVER w AS previous_season, lag(goals_per_game) OVER w AS previous_goals_per_game
+  FROM r WINDOW w AS (PARTITION BY player_id ORDER BY season)
+)
+SELECT *, goals_per_game - previous_goals_per_game AS change FROM l
+"""

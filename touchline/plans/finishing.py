@@ -106,6 +106,40 @@ def goal_timing(shots: DataFrame, games: DataFrame, interval: int = 15) -> DataF
     )
 
 
+# Goal mouth width in metres, and the distance bands (metres) of the geometry report.
+GOAL_WIDTH = 7.32
+DISTANCE_BANDS = [0.0, 6.0, 12.0, 18.0, 25.0, 35.0]
+
+
+def shot_geometry(shots: DataFrame) -> DataFrame:
+    """Per shooter and distance band: shots, goals, mean distance and angle.
+
+    Positions are placed on a 105 by 68 metre pitch; the distance is to the
+    centre of the goal attacked (x = 105, y = 34) and the angle is the one
+    the goal mouth subtends from the shot, in degrees. A band is named by
+    its lower edge in metres; the last band is open. Shots without a valid
+    position are left out.
+    """
+    x = F.col("positionX")
+    y = F.col("positionY")
+    ok = x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y)
+    dx = F.lit(105.0) - x * F.lit(105.0)
+    dy = y * F.lit(68.0) - F.lit(34.0)
+    distance = F.sqrt(dx * dx + dy * dy)
+    half = GOAL_WIDTH / 2
+    angle = F.degrees(F.atan2(F.lit(GOAL_WIDTH) * dx, dx * dx + dy * dy - F.lit(half * half)))
+    band = F.lit(DISTANCE_BANDS[0])
+    for edge in DISTANCE_BANDS[1:]:
+        band = F.when(distance >= F.lit(edge), F.lit(edge)).otherwise(band)
+    placed = shots.where(ok).select(
+        "shooterID", band.alias("band_from_m"), distance.alias("_d"), angle.alias("_a"), _goal().alias("_g")
+    )
+    return placed.groupBy("shooterID", "band_from_m").agg(
+        F.count(F.lit(1)).alias("shots"), F.count_if("_g").alias("goals"),
+        F.avg("_d").alias("mean_distance_m"), F.avg("_a").alias("mean_angle_deg"),
+    )
+
+
 # --- jobs over a folder of source tables -------------------------------------------------
 
 
@@ -129,6 +163,29 @@ def run_goal_timing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return goal_timing(*read_tables(spark, tables_dir, "fd_shots", "fd_games"))
 
 
+def run_shot_geometry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shot_geometry(read_table(spark, tables_dir, "fd_shots"))
+
+
+SHOT_GEOMETRY_SQL = """
+WITH p AS (
+  SELECT shooterID, shotResult, 105.0 - positionX * 105.0 AS dx, positionY * 68.0 - 34.0 AS dy
+  FROM fd_shots
+  WHERE positionX IS NOT NULL AND positionY IS NOT NULL AND NOT isnan(positionX) AND NOT isnan(positionY)
+), d AS (
+  SELECT *, sqrt(dx * dx + dy * dy) AS dist,
+         degrees(atan2(7.32 * dx, dx * dx + dy * dy - 3.66 * 3.66)) AS ang
+  FROM p
+)
+SELECT shooterID,
+       CASE WHEN dist >= 35 THEN 35.0 WHEN dist >= 25 THEN 25.0 WHEN dist >= 18 THEN 18.0
+            WHEN dist >= 12 THEN 12.0 WHEN dist >= 6 THEN 6.0 ELSE 0.0 END AS band_from_m,
+       count(*) AS shots, count(*) FILTER (WHERE shotResult = 'Goal') AS goals,
+       avg(dist) AS mean_distance_m, avg(ang) AS mean_angle_deg
+FROM d GROUP BY 1, 2
+"""
+
+
 GOAL_TIMING_SQL = """
 WITH p AS (
   SELECT gameID, CAST(floor(minute / 15) * 15 AS INTEGER) AS from_minute, count(*) AS shots,

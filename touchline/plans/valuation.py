@@ -255,6 +255,23 @@ def valuation_rescore_job(spark: SparkSession, tables_dir: str, model_path: str,
     return scored
 
 
+def valuation_error_by_position(features: DataFrame) -> DataFrame:
+    """Per playing position: the model's error on the training rows.
+
+    Under the all-rows fit: rows, mean absolute error, root mean squared
+    error and bias (mean of prediction minus market value), to show where
+    the model is weakest.
+    """
+    scored = fit_valuation(features).score(training_rows(features))
+    err = F.col("prediction") - F.col(LABEL)
+    return scored.groupBy("position").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(err).alias("bias"),
+    )
+
+
 def value_gaps(features: DataFrame, n: int = 20) -> DataFrame:
     """The labelled players the model values most above their market value."""
     scored = fit_valuation(features).score(training_rows(features))
@@ -363,6 +380,10 @@ def run_valuation_rescore(spark, tables_dir, model_path: str | None = None):
     return valuation_rescore(features, path)
 
 
+def run_valuation_error_by_position(spark, tables_dir):
+    return valuation_error_by_position(run_features(spark, tables_dir))
+
+
 def run_value_gaps(spark, tables_dir, n: int = 20):
     return value_gaps(run_features(spark, tables_dir), n)
 
