@@ -180,6 +180,24 @@ def test_text_round_trip_of_odd_values(spark):
     assert back[0]["positionY"] == 1e-7 and back[0]["shotType"] is None
 
 
+def test_null_safe_joins_equal_plain_joins(spark):
+    from touchline.operators.joins import full_outer, left_anti, left_join
+
+    left = spark.createDataFrame(
+        [(1, "a"), (1, "b"), (2, "c"), (None, "d"), (None, "e"), (5, "f")], "k long, lv string"
+    )
+    right = spark.createDataFrame(
+        [(1, "x"), (3, "y"), (None, "z"), (1, "w"), (5, None)], "rk long, rv string"
+    )
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=str)
+
+    assert rows(full_outer(left, right, "k", "rk")) == rows(left.join(right, left.k == right.rk, "full_outer"))
+    assert rows(left_anti(left, right, [("k", "rk")])) == rows(left.join(right, left.k == right.rk, "left_anti"))
+    keyed = right.withColumnRenamed("rk", "k")
+    assert rows(left_join(left, keyed, ["k"])) == rows(left.join(keyed, "k", "left"))
+
+
 def test_keyed_table_replay_changes_nothing(spark):
     from pyspark.sql import types as T
 

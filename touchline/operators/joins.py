@@ -45,12 +45,26 @@ def left_anti(left: DataFrame, right: DataFrame, condition_keys: list[tuple[str,
 
 
 def full_outer(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """Full outer equi-join on one key pair, null-key rows of both sides bypassing it."""
-    cond = left[left_key] == right[right_key]
-    joined = left.where(F.col(left_key).isNotNull()).join(right.where(F.col(right_key).isNotNull()), cond, "full_outer")
-    left_only = _null_padded(left.where(F.col(left_key).isNull()), right, right.columns)
-    right_only = right.where(F.col(right_key).isNull())
-    right_only = right_only.select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in left.schema.fields], *right.columns
+    """Full outer equi-join on one key pair, as an inner join plus two anti joins.
+
+    Spark can neither broadcast a side of a full outer join nor split a
+    skewed partition of one. Written as matched pairs, left rows matching
+    nothing and right rows matching nothing, each part is a join type that
+    adaptive execution can broadcast or split; rows with a null key bypass
+    the joins entirely. Shared subplans of the three parts reuse one
+    shuffle.
+    """
+    lk, rk = F.col(left_key), F.col(right_key)
+    left_keyed, right_keyed = left.where(lk.isNotNull()), right.where(rk.isNotNull())
+    matched = left_keyed.join(right_keyed, left_keyed[left_key] == right_keyed[right_key], "inner")
+    right_keys = right_keyed.select(rk.alias("_rk"))
+    left_keys = left_keyed.select(lk.alias("_lk"))
+    left_only = left_keyed.join(right_keys, left_keyed[left_key] == right_keys["_rk"], "left_anti")
+    right_only = right_keyed.join(left_keys, right_keyed[right_key] == left_keys["_lk"], "left_anti")
+    left_only = _null_padded(left_only.unionByName(left.where(lk.isNull())), right, right.columns)
+    left_fields = {f.name: f.dataType for f in left.schema.fields}
+    right_only = right_only.unionByName(right.where(rk.isNull())).select(
+        *[F.lit(None).cast(left_fields[c]).alias(c) for c in left.columns], *right.columns
     )
-    return joined.unionByName(left_only.select(*joined.columns)).unionByName(right_only.select(*joined.columns))
+    cols = matched.columns
+    return matched.unionByName(left_only.select(*cols)).unionByName(right_only.select(*cols))
