@@ -29,6 +29,7 @@ from touchline.operators.regression import (
 from touchline.operators.splits import split_label
 from touchline.operators.topk import top_k
 from touchline.plans.features import FEATURE_COLUMNS, player_features
+from touchline.sources.csv_io import write_csv
 from touchline.sources.tables import checkpointed, read_tables, scratch_path
 
 CATEGORIES = ["country_of_citizenship", "date_of_birth", "position", "sub_position", "foot"]
@@ -188,6 +189,7 @@ class ValuationRun:
     test_errors: DataFrame
     error_summary: DataFrame
     error_quantiles: DataFrame
+    model: ValuationModel
 
 
 def player_valuation(features: DataFrame, seed: int = 42, test_share: float = 0.1,
@@ -220,12 +222,30 @@ def player_valuation(features: DataFrame, seed: int = 42, test_share: float = 0.
         test_errors=errors,
         error_summary=error_summary(errors),
         error_quantiles=approx_quantiles(errors, "difference", [0.25, 0.5, 0.75], quantile_error),
+        model=model,
+    )
+
+
+def scored_export(features: DataFrame, model: ValuationModel) -> DataFrame:
+    """Every scoring row with its 18 feature columns, five codes, the model
+    inputs as a JSON array of 14 numbers, and the prediction, for text export."""
+    scored = model.score(scoring_rows(features))
+    inputs = F.array(*[F.col(f"`{c}`").cast("double") for c in MODEL_INPUTS])
+    return scored.select(
+        *[F.col(f"`{c}`") for c in FEATURE_COLUMNS], *[f"{c}_index" for c in CATEGORIES],
+        F.to_json(inputs).alias("features"), "prediction",
     )
 
 
 def valuation_job(spark: SparkSession, tables_dir: str, out_path: str, seed: int = 42) -> ValuationRun:
-    """Run the valuation and store the scored table and every report."""
-    run = player_valuation(run_features(spark, tables_dir), seed)
+    """Run the valuation and store the scored table and every report.
+
+    Besides the Parquet tables, the scored rows are written as text with a
+    header (`scored_text`), the feature vector as a JSON array.
+    """
+    features = run_features(spark, tables_dir)
+    run = player_valuation(features, seed)
+    write_csv(scored_export(features, run.model), f"{out_path}/scored_text")
     run.scored.write.mode("overwrite").parquet(f"{out_path}/scored")
     run.coefficients.write.mode("overwrite").parquet(f"{out_path}/coefficients")
     run.train_metrics.write.mode("overwrite").parquet(f"{out_path}/train_metrics")
