@@ -112,22 +112,31 @@ def missing_defaults(pages: DataFrame) -> DataFrame:
 def player_profiles(players: DataFrame, pages: DataFrame) -> DataFrame:
     """For each named player: search page, then profile page, then fields.
 
-    Every url resolves to its latest successful fetch. Each resolved page
-    is parsed once, whatever number of players (namesakes) lead to it, and
-    the small parsed results meet the players by url. A missing page gives
-    the no-data default in every field.
+    Every url resolves to its latest successful fetch. Only pages that some
+    player reaches are parsed: the wanted urls are matched against the
+    (url, latest fetch time) keys first, and page bodies move only for
+    those. Each page is parsed once, whatever number of players (namesakes)
+    lead to it, and the small parsed results meet the players by url. A
+    missing page gives the no-data default in every field.
     """
-    resolved = latest_fetches(pages)
-    searches = resolved.where(F.col("url").startswith(SEARCH_PREFIX))
+    usable = _usable(pages)
+    latest = usable.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
+
+    def bodies(urls: DataFrame) -> DataFrame:
+        keys = latest.join(urls.distinct(), "url", "left_semi")
+        return usable.join(keys, ["url", "fetched_at"])
+
+    wanted = search_urls(players)
     href = search_first_link(F.col("html"))
-    links = searches.select(
+    links = bodies(wanted.select(F.col("search_url").alias("url"))).select(
         F.col("url").alias("search_url"),
         F.when(href.isNotNull(), F.concat(F.lit(LINK_BASE), href)).alias("profile_url"),
     )
-    profiles = resolved.where(F.col("url").startswith(PROFILE_PREFIX)).select(
+    linked = links.where(F.col("profile_url").startswith(PROFILE_PREFIX)).select(F.col("profile_url").alias("url"))
+    profiles = bodies(linked).select(
         F.col("url").alias("profile_url"), profile(F.col("html")).alias("p")
     ).select("profile_url", *field_columns())
-    joined = left_join(search_urls(players).join(links, "search_url", "left"), profiles, ["profile_url"])
+    joined = left_join(wanted.join(links, "search_url", "left"), profiles, ["profile_url"])
     return joined.select(
         "playerID", "search_url", "profile_url",
         *[F.coalesce(F.col(f), F.lit(NO_DATA)).alias(f) for f in PROFILE_FIELDS],
