@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from touchline.functions.columns import LINK_BASE, NO_DATA, PROFILE_PREFIX, SEARCH_PREFIX, search_url
 from touchline.functions.html import PROFILE_LABELS, profile, search_first_link
 from touchline.operators.joins import left_join
-from touchline.sources.tables import read_table, read_tables
+from touchline.sources.tables import checkpointed, read_table, read_tables
 
 PROFILE_FIELDS = ["photo", "full_name", "birth_date", "birthplace", "birth_country", "height", "weight", "position"]
 _LABEL_FIELDS = dict(zip(["birth_date", "birthplace", "birth_country", "height", "weight"], PROFILE_LABELS))
@@ -128,10 +128,12 @@ def player_profiles(players: DataFrame, pages: DataFrame) -> DataFrame:
 
     wanted = search_urls(players)
     href = search_first_link(F.col("html"))
-    links = bodies(wanted.select(F.col("search_url").alias("url"))).select(
+    # One small row per search page; stored once so the pages are parsed once
+    # although the links feed both the profile lookup and the final join.
+    links = checkpointed(bodies(wanted.select(F.col("search_url").alias("url"))).select(
         F.col("url").alias("search_url"),
         F.when(href.isNotNull(), F.concat(F.lit(LINK_BASE), href)).alias("profile_url"),
-    )
+    ))
     linked = links.where(F.col("profile_url").startswith(PROFILE_PREFIX)).select(F.col("profile_url").alias("url"))
     profiles = bodies(linked).select(
         F.col("url").alias("profile_url"), profile(F.col("html")).alias("p")
