@@ -97,6 +97,7 @@ def test_ellipse_of_worked_example(spark):
     assert one["scale_y"] == pytest.approx(0.204)
     assert rows[2]["rho"] is None and rows[2]["radius_x"] is None
     assert rows[3]["n"] == 1 and rows[3]["rho"] is None and rows[3]["scale_x"] is None
+    assert rows[3]["centre_x"] is None
     assert rows[4]["n"] == 0 and rows[4]["centre_x"] is None
     outline = {r["i"]: r for r in P.outline_points(P.confidence_ellipse(shots), ["shooterID"], 100).collect()
                if r["shooterID"] == 1}

@@ -243,7 +243,7 @@ WITH v AS (
 ), r AS (
   SELECT *, CASE WHEN vx > 0 AND vy > 0 THEN greatest(-1.0, least(1.0, c / sqrt(vx * vy))) END AS rho FROM m
 )
-SELECT {keys}, n, mx AS centre_x, my AS centre_y, rho,
+SELECT {keys}, n, CASE WHEN n >= 2 THEN mx END AS centre_x, CASE WHEN n >= 2 THEN my END AS centre_y, rho,
        sqrt(1 + rho) AS radius_x, sqrt(1 - rho) AS radius_y,
        3 * sqrt(vx) AS scale_x, 3 * sqrt(vy) AS scale_y
 FROM r
