@@ -39,7 +39,7 @@ PROFILE_LABELS = [
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
 # One word, or two words joined by any one character, letters of any script.
-_POSITION = re.compile(r"\w+(?:.\w+)?")
+_POSITION = re.compile(r"[^\W\d_]+(?:.[^\W\d_]+)?")
 
 
 class Element:
