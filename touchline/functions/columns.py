@@ -86,9 +86,12 @@ def rounded(c: Column, places: int) -> Column:
 def double_text(c: Column) -> Column:
     """The shortest decimal text that reads back as the same double.
 
-    At least one digit follows the point (`70.0`, `0.333`, `1190000.0`);
-    NaN and infinities keep Spark's spelling, and magnitudes beyond the
-    decimal range fall back to scientific notation.
+    At least one digit follows the point (`70.0`, `0.333`, `1190000.0`).
+    The digits are those of the double's shortest representation, carried
+    through a decimal with 18 places, so values needing more than 18
+    decimals (below about 1e-4 with many digits) are rounded there; money
+    and rounded rates never do. NaN and infinities keep Spark's spelling,
+    and magnitudes of 1e16 and more fall back to scientific notation.
     """
     as_dec = c.try_cast("decimal(38,18)").cast("string")
     trimmed = F.regexp_replace(as_dec, r"(\.\d*?)0+$", "$1")
