@@ -161,9 +161,7 @@ def test_text_round_trip_of_odd_values(spark):
     )
     csv_io.write_csv(mv, f"{folder}/mv", sep=";")
     back = csv_io.read_market_values_csv(spark, f"{folder}/mv")
-    # A value holding a line break needs the multi-line reader.
-    multi = csv_io.read_csv(spark, f"{folder}/mv", MV_VALUES, sep=";", multiline=True)
-    assert sorted(map(tuple, multi.collect()), key=str) == sorted(map(tuple, mv.collect()), key=str)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, mv.collect()), key=str)
     assert back.where("player = 'A;B'").count() == 1
     players = spark.createDataFrame([(1, "José"), (2, "Łukasz"), (3, None), (4, " Ünal ")], FD_PLAYERS)
     csv_io.write_csv(players, f"{folder}/players", encoding="ISO-8859-1")
