@@ -178,6 +178,19 @@ def test_text_round_trip_of_odd_values(spark):
     assert back[0]["positionY"] == 1e-7 and back[0]["shotType"] is None
 
 
+def test_integers_written_with_a_fraction_still_load(spark):
+    # Made-up text in the shape a data-frame export writes nullable integers.
+    folder = tempfile.mkdtemp(prefix="touchline-ints-")
+    with open(os.path.join(folder, "players.csv"), "w", encoding="utf-8") as fh:
+        fh.write("playerID,name\n180.0,A\n7,B\n7.5,C\n,D\nx,E\n")
+    text = csv_io.read_text_table(spark, folder)
+    got = [tuple(r) for r in csv_io.bind_by_name(text, FD_PLAYERS).collect()]
+    assert got == [(180, "A"), (7, "B"), (None, "C"), (None, "D"), (None, "E")]
+    fails = dict(csv_io.parse_failures(text, FD_PLAYERS))
+    flags = [r[0] for r in text.select(fails["playerID"]).collect()]
+    assert flags == [False, False, True, False, True]
+
+
 def test_null_safe_joins_equal_plain_joins(spark):
     from touchline.operators.joins import full_outer, left_anti, left_join
 
