@@ -16,9 +16,37 @@ CASES = [
     (FN.run_goal_timing, FN.GOAL_TIMING_SQL),
     (FN.run_shot_geometry, FN.SHOT_GEOMETRY_SQL),
     (FT.run_season_form_change, FT.SEASON_FORM_CHANGE_SQL),
+    (FN.run_assist_dependence, FN.ASSIST_DEPENDENCE_SQL),
 ]
 
 
+def test_club_squad_value_matches_scores(spark, sf):
+    import math
+
+    import pyarrow.parquet as pq
+
+    from touchline.plans import report as R
+    from touchline.plans import valuation as V
+
+    predictions = {r["player_id"]: r["prediction"] for r in V.run_batch_score(spark, sf).collect()}
+    clubs = {}
+    for p in pq.read_table(f"{sf}/tm_players.parquet").to_pylist():
+        if p["club_id"] is not None:
+            clubs.setdefault(p["club_id"], []).append(p)
+    got = {r["club_id"]: r for r in R.run_club_squad_value(spark, sf).collect()}
+    assert set(got) == set(clubs)
+    for club, members in clubs.items():
+        row = got[club]
+        values = [m["market_value_in_gbp"] for m in members if m["market_value_in_gbp"] is not None]
+        preds = [predictions[m["player_id"]] for m in members if m["player_id"] in predictions]
+        assert row["players"] == len(members) and row["scored_players"] == len(preds)
+        assert (row["market_value_gbp"] is None) == (not values)
+        if values:
+            assert math.isclose(row["market_value_gbp"], sum(values), rel_tol=1e-12)
+        if preds:
+            assert math.isclose(row["predicted_value_gbp"], sum(preds), rel_tol=1e-9, abs_tol=1e-3)
+
+
 def test_valuation_error_by_position_matches_scores(spark, sf):
     import math
 

@@ -106,6 +106,33 @@ def goal_timing(shots: DataFrame, games: DataFrame, interval: int = 15) -> DataF
     )
 
 
+def assist_dependence(shots: DataFrame) -> DataFrame:
+    """Per shooter: how many shots and goals were assisted, and by whom most.
+
+    `top_assister` created the most of the shooter's goals (then the most
+    shots, then the lowest id); null when no shot was assisted. Pairs are
+    counted first, so each shooter's choice runs over their assisters only.
+    """
+    pairs = shots.where(F.col("assisterID").isNotNull()).groupBy("shooterID", "assisterID").agg(
+        F.count(F.lit(1)).alias("shots"), F.count_if(_goal()).alias("goals")
+    )
+    best = pairs.groupBy("shooterID").agg(
+        F.max_by(F.struct("assisterID", "goals"),
+                 F.struct("goals", "shots", (-F.col("assisterID")).alias("_id"))).alias("_top")
+    )
+    per = shots.groupBy("shooterID").agg(
+        F.count(F.lit(1)).alias("shots"),
+        F.count_if(F.col("assisterID").isNotNull()).alias("assisted_shots"),
+        F.count_if(_goal()).alias("goals"),
+        F.count_if(_goal() & F.col("assisterID").isNotNull()).alias("assisted_goals"),
+    )
+    return per.join(best, "shooterID", "left").select(
+        "shooterID", "shots", "assisted_shots", "goals", "assisted_goals",
+        F.try_divide(F.col("assisted_goals").cast("double"), F.col("goals")).alias("assisted_goal_share"),
+        F.col("_top.assisterID").alias("top_assister"), F.col("_top.goals").alias("top_assister_goals"),
+    )
+
+
 # Goal mouth width in metres, and the distance bands (metres) of the geometry report.
 GOAL_WIDTH = 7.32
 DISTANCE_BANDS = [0.0, 6.0, 12.0, 18.0, 25.0, 35.0]
@@ -167,6 +194,31 @@ def run_shot_geometry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shot_geometry(read_table(spark, tables_dir, "fd_shots"))
 
 
+def run_assist_dependence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return assist_dependence(read_table(spark, tables_dir, "fd_shots"))
+
+
+ASSIST_DEPENDENCE_SQL = """
+WITH pairs AS (
+  SELECT shooterID, assisterID, count(*) AS shots, count(*) FILTER (WHERE shotResult = 'Goal') AS goals
+  FROM fd_shots WHERE assisterID IS NOT NULL GROUP BY shooterID, assisterID
+), best AS (
+  SELECT shooterID, assisterID AS top_assister, goals AS top_assister_goals,
+         row_number() OVER (PARTITION BY shooterID ORDER BY goals DESC, shots DESC, assisterID) AS rn
+  FROM pairs
+), per AS (
+  SELECT shooterID, count(*) AS shots, count(assisterID) AS assisted_shots,
+         count(*) FILTER (WHERE shotResult = 'Goal') AS goals,
+         count(*) FILTER (WHERE shotResult = 'Goal' AND assisterID IS NOT NULL) AS assisted_goals
+  FROM fd_shots GROUP BY shooterID
+)
+SELECT per.shooterID, per.shots, per.assisted_shots, per.goals, per.assisted_goals,
+       CASE WHEN per.goals > 0 THEN per.assisted_goals::DOUBLE / per.goals END AS assisted_goal_share,
+       best.top_assister, best.top_assister_goals
+FROM per LEFT JOIN best ON best.shooterID = per.shooterID AND best.rn = 1
+"""
+
+
 SHOT_GEOMETRY_SQL = """
 WITH p AS (
   SELECT shooterID, shotResult, 105.0 - positionX * 105.0 AS dx, positionY * 68.0 - 34.0 AS dy
