@@ -57,10 +57,27 @@ def test_labelled_fields_text(spark):
     }
 
 
-@pytest.mark.parametrize("value,text", [(1e15, "1000000000000000.0"), (0.1, "0.1"), (123.456, "123.456"),
-                                        (-2.5, "-2.5"), (float("nan"), "NaN")])
+@pytest.mark.parametrize("value,text", [
+    (1e15, "1000000000000000.0"), (0.1, "0.1"), (123.456, "123.456"), (-2.5, "-2.5"), (float("nan"), "NaN"),
+    (1.19e7, "11900000.0"), (1e-5, "0.00001"), (-1.2345e-7, "-0.00000012345"), (1.5e22, "15000000000000000000000.0"),
+    (0.0, "0.0"), (123456789.125, "123456789.125"), (1.2345678901234567e-4, "0.00012345678901234567"),
+])
 def test_double_text_shortest_form(spark, value, text):
     from touchline.functions.columns import double_text
 
     got = spark.createDataFrame([(value,)], "v double").select(double_text(F.col("v"))).collect()[0][0]
     assert got == text
+    if value == value:
+        assert float(got) == value
+
+
+def test_double_text_reads_back_for_many_values(spark):
+    import random
+
+    from touchline.functions.columns import double_text
+
+    rng = random.Random(7)
+    values = [rng.uniform(-1, 1) * 10 ** rng.randint(-12, 20) for _ in range(2000)]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", double_text(F.col("v")).alias("t"))
+    for v, t in rows.collect():
+        assert "E" not in t and "." in t and float(t) == v

@@ -86,19 +86,32 @@ def rounded(c: Column, places: int) -> Column:
 def double_text(c: Column) -> Column:
     """The shortest decimal text that reads back as the same double.
 
-    At least one digit follows the point (`70.0`, `0.333`, `1190000.0`).
-    The digits are those of the double's shortest representation, carried
-    through a decimal with 18 places, so values needing more than 18
-    decimals (below about 1e-4 with many digits) are rounded there; money
-    and rounded rates never do. NaN and infinities keep Spark's spelling,
-    and magnitudes of 1e16 and more fall back to scientific notation.
+    At least one digit follows the point (`70.0`, `0.333`, `1190000.0`,
+    `0.00001`). Spark writes a double with its shortest digits, switching
+    to scientific notation (`1.19E7`) outside 1e-3 to 1e7; the decimal
+    point is moved back into place with string functions, so no digit is
+    gained or lost at any magnitude. On Java 17 magnitudes of 1e15 and more
+    may carry one digit beyond the shortest (the text still reads back to
+    the same double); below that the digits are the shortest. NaN and
+    infinities keep Spark's spelling.
     """
-    as_dec = c.try_cast("decimal(38,18)").cast("string")
-    trimmed = F.regexp_replace(as_dec, r"(\.\d*?)0+$", "$1")
-    plain = F.regexp_replace(trimmed, r"\.$", ".0")
-    return F.when(c.isNull(), F.lit(None)).when(
-        F.isnan(c) | (F.abs(c) >= F.lit(1e16)) | as_dec.isNull(), c.cast("string")
-    ).otherwise(plain)
+    s = c.cast("string")
+    mantissa = F.substring_index(s, "E", 1)
+    exponent = F.substring_index(s, "E", -1).try_cast("int")
+    negative = mantissa.startswith("-")
+    unsigned = F.regexp_replace(mantissa, "^-", "")
+    digits = F.replace(unsigned, F.lit("."), F.lit(""))
+    point = F.instr(unsigned, ".") - 1 + exponent
+    n = F.length(digits)
+    shifted = (
+        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n), F.lit(".0")))
+        .otherwise(F.concat(F.substr(digits, F.lit(1), point), F.lit("."), F.substr(digits, point + 1)))
+    )
+    trimmed = F.regexp_replace(F.regexp_replace(shifted, r"(\.\d*?)0+$", "$1"), r"\.$", ".0")
+    plain = F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), trimmed)
+    scientific = s.contains("E") & ~F.isnan(c) & ~s.contains("Infinity")
+    return F.when(c.isNull(), F.lit(None)).when(scientific, plain).otherwise(s)
 
 
 def search_url(name: Column, prefix: str = SEARCH_PREFIX, suffix: str = SEARCH_SUFFIX) -> Column:
