@@ -315,35 +315,35 @@ def run_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checkpointed(player_features(*tables))
 
 
-def run_label_split(spark, tables_dir):
+def run_label_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return label_split(run_features(spark, tables_dir))
 
 
-def run_training_rows(spark, tables_dir):
+def run_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training_rows(run_features(spark, tables_dir)).select("player_id", LABEL)
 
 
-def run_scoring_rows(spark, tables_dir):
+def run_scoring_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring_rows(run_features(spark, tables_dir)).select(
         "player_id", F.col(LABEL).isNotNull().alias("labelled")
     )
 
 
-def run_cleaning_counts(spark, tables_dir):
+def run_cleaning_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning_counts(run_features(spark, tables_dir))
 
 
-def run_category_index(spark, tables_dir):
+def run_category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return category_index(run_features(spark, tables_dir))
 
 
-def run_encode_categories(spark, tables_dir):
+def run_encode_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     features = run_features(spark, tables_dir)
     coded = encode(scoring_rows(features), category_index(features))
     return coded.select("player_id", *[f"{c}_index" for c in CATEGORIES])
 
 
-def run_assemble_features(spark, tables_dir):
+def run_assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     features = run_features(spark, tables_dir)
     coded = encode(scoring_rows(features), category_index(features))
     return coded.select(
@@ -351,48 +351,48 @@ def run_assemble_features(spark, tables_dir):
     )
 
 
-def run_train_test_split(spark, tables_dir, seed: int = 42):
+def run_train_test_split(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     return train_test_split(run_features(spark, tables_dir), seed)
 
 
-def run_linear_fit(spark, tables_dir):
+def run_linear_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return linear_fit(run_features(spark, tables_dir))
 
 
-def run_train_metrics(spark, tables_dir):
+def run_train_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return train_metrics(run_features(spark, tables_dir))
 
 
-def run_test_metrics(spark, tables_dir, seed: int = 42):
+def run_test_metrics(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     return test_metrics(run_features(spark, tables_dir), seed)
 
 
-def run_batch_score(spark, tables_dir):
+def run_batch_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batch_score(run_features(spark, tables_dir))
 
 
-def run_absolute_error(spark, tables_dir):
+def run_absolute_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     return absolute_error(run_features(spark, tables_dir))
 
 
-def run_error_summary(spark, tables_dir):
+def run_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return error_summary(absolute_error(run_features(spark, tables_dir)))
 
 
-def run_mean_abs_error(spark, tables_dir):
+def run_mean_abs_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     return absolute_error(run_features(spark, tables_dir)).agg(F.avg("difference").alias("mae"))
 
 
-def run_error_quantiles(spark, tables_dir, relative_error: float = 0.2):
+def run_error_quantiles(spark: SparkSession, tables_dir: str, relative_error: float = 0.2) -> DataFrame:
     return approx_quantiles(absolute_error(run_features(spark, tables_dir)), "difference",
                             [0.25, 0.5, 0.75], relative_error)
 
 
-def run_player_valuation(spark, tables_dir, seed: int = 42):
+def run_player_valuation(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     return player_valuation(run_features(spark, tables_dir), seed).scored
 
 
-def run_valuation_rescore(spark, tables_dir, model_path: str | None = None):
+def run_valuation_rescore(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Fit and store a model, then score the feature table from the stored copy."""
     features = run_features(spark, tables_dir)
     path = model_path or scratch_path(spark, "valuation-model")
@@ -400,11 +400,11 @@ def run_valuation_rescore(spark, tables_dir, model_path: str | None = None):
     return valuation_rescore(features, path)
 
 
-def run_valuation_error_by_position(spark, tables_dir):
+def run_valuation_error_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valuation_error_by_position(run_features(spark, tables_dir))
 
 
-def run_value_gaps(spark, tables_dir, n: int = 20):
+def run_value_gaps(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     return value_gaps(run_features(spark, tables_dir), n)
 
 
