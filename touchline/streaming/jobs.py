@@ -21,6 +21,7 @@ it on local disk and in the checkpoint instead of executor memory.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -201,10 +202,15 @@ def players_table(path: str) -> KeyedTable:
 
 
 def _upsert_batch(store: KeyedTable, quarantine: str, batch: DataFrame, batch_id: int) -> None:
+    """Quarantine key-less rows and merge the rest; the batch is read once for both."""
     cols = [f.name for f in store.schema.fields]
     key = F.col(store.keys[0])
-    batch.where(key.isNull()).select(*cols).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-    store.write_and_compact(batch.where(key.isNotNull()), batch_id, order=[F.col(c) for c in FILE_ORDER])
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        batch.where(key.isNull()).select(*cols).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        store.write_and_compact(batch.where(key.isNotNull()), batch_id, order=[F.col(c) for c in FILE_ORDER])
+    finally:
+        batch.unpersist()
 
 
 def upsert_stream(
