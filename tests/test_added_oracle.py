@@ -17,6 +17,8 @@ CASES = [
     (FN.run_shot_geometry, FN.SHOT_GEOMETRY_SQL),
     (FT.run_season_form_change, FT.SEASON_FORM_CHANGE_SQL),
     (FN.run_assist_dependence, FN.ASSIST_DEPENDENCE_SQL),
+    (FN.run_shooter_consistency, FN.SHOOTER_CONSISTENCY_SQL),
+    (FT.run_competition_scoring, FT.COMPETITION_SCORING_SQL),
 ]
 
 

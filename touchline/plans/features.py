@@ -98,6 +98,29 @@ def season_form_change(appearances: DataFrame, games: DataFrame) -> DataFrame:
     ).withColumn("change", F.col("goals_per_game") - F.col("previous_goals_per_game"))
 
 
+def competition_scoring(appearances: DataFrame, games: DataFrame) -> DataFrame:
+    """Per competition and season: appearances, goals and cards per appearance.
+
+    The competition is the appearance's own; the season is its game's, so
+    appearances of unknown games are left out and a null season is a group.
+    """
+    joined = appearances.select("game_id", "competition_id", "goals", "yellow_cards", "red_cards").join(
+        games.select("game_id", "season"), "game_id"
+    )
+    per = joined.groupBy("competition_id", "season").agg(
+        F.count(F.lit(1)).alias("appearances"),
+        F.sum("goals").alias("goals"),
+        F.sum("yellow_cards").alias("yellow_cards"),
+        F.sum("red_cards").alias("red_cards"),
+    )
+    return per.select(
+        "competition_id", "season", "appearances", "goals",
+        ratio(F.col("goals"), F.col("appearances")).alias("goals_per_appearance"),
+        ratio(F.col("yellow_cards"), F.col("appearances")).alias("yellow_per_appearance"),
+        ratio(F.col("red_cards"), F.col("appearances")).alias("red_per_appearance"),
+    )
+
+
 def orphan_appearances(appearances: DataFrame, games: DataFrame, players: DataFrame) -> DataFrame:
     """Appearances without a game id, or naming an unknown game or player.
 
@@ -177,6 +200,10 @@ def run_season_form_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return season_form_change(*read_tables(spark, tables_dir, "tm_appearances", "tm_games"))
 
 
+def run_competition_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return competition_scoring(*read_tables(spark, tables_dir, "tm_appearances", "tm_games"))
+
+
 def run_orphan_appearances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orphan_appearances(*read_tables(spark, tables_dir, "tm_appearances", "tm_games", "tm_players"))
 
@@ -254,3 +281,12 @@ WITH s AS (
 )
 SELECT *, goals_per_game - previous_goals_per_game AS change FROM l
 """
+
+COMPETITION_SCORING_SQL = """
+SELECT a.competition_id, g.season, count(*) AS appearances, CAST(sum(a.goals) AS BIGINT) AS goals,
+       sum(a.goals)::DOUBLE / count(*) AS goals_per_appearance,
+       sum(a.yellow_cards)::DOUBLE / count(*) AS yellow_per_appearance,
+       sum(a.red_cards)::DOUBLE / count(*) AS red_per_appearance
+FROM tm_appearances a JOIN tm_games g ON g.game_id = a.game_id
+GROUP BY a.competition_id, g.season
+"""

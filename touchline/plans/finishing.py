@@ -133,6 +133,26 @@ def assist_dependence(shots: DataFrame) -> DataFrame:
     )
 
 
+def shooter_consistency(shots: DataFrame) -> DataFrame:
+    """Per shooter: how steady their scoring and chance quality are.
+
+    Over the matches in which they shot: matches, mean and sample standard
+    deviation of goals per match; over their shots: mean and sample
+    standard deviation of xGoal. Both parts are per-shooter aggregates that
+    combine map-side and meet by shooter id.
+    """
+    per_match = shots.groupBy("shooterID", "gameID").agg(F.count_if(_goal()).alias("goals"))
+    matches = per_match.groupBy("shooterID").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.avg("goals").alias("goals_per_match"),
+        F.stddev_samp("goals").alias("goals_per_match_sd"),
+    )
+    quality = shots.groupBy("shooterID").agg(
+        F.avg("xGoal").alias("xgoal_per_shot"), F.stddev_samp("xGoal").alias("xgoal_per_shot_sd")
+    )
+    return matches.join(quality, "shooterID")
+
+
 # Goal mouth width in metres, and the distance bands (metres) of the geometry report.
 GOAL_WIDTH = 7.32
 DISTANCE_BANDS = [0.0, 6.0, 12.0, 18.0, 25.0, 35.0]
@@ -198,6 +218,25 @@ def run_assist_dependence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assist_dependence(read_table(spark, tables_dir, "fd_shots"))
 
 
+def run_shooter_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shooter_consistency(read_table(spark, tables_dir, "fd_shots"))
+
+
+SHOOTER_CONSISTENCY_SQL = """
+WITH m AS (
+  SELECT shooterID, gameID, count(*) FILTER (WHERE shotResult = 'Goal') AS goals
+  FROM fd_shots GROUP BY shooterID, gameID
+), a AS (
+  SELECT shooterID, count(*) AS matches, avg(goals) AS goals_per_match, stddev_samp(goals) AS goals_per_match_sd
+  FROM m GROUP BY shooterID
+), q AS (
+  SELECT shooterID, avg(xGoal) AS xgoal_per_shot, stddev_samp(xGoal) AS xgoal_per_shot_sd
+  FROM fd_shots GROUP BY shooterID
+)
+SELECT a.*, q.xgoal_per_shot, q.xgoal_per_shot_sd FROM a JOIN q ON q.shooterID = a.shooterID
+"""
+
+
 ASSIST_DEPENDENCE_SQL = """
 WITH pairs AS (
   SELECT shooterID, assisterID, count(*) AS shots, count(*) FILTER (WHERE shotResult = 'Goal') AS goals
