@@ -22,6 +22,30 @@ CASES = [
 ]
 
 
+def test_home_away_results(spark, sf, duck):
+    from touchline.plans import shots as S
+
+    assert_same_rows(S.run_home_away_results(spark, sf), sql_rows(duck, S.HOME_AWAY_RESULTS_SQL))
+
+
+def test_player_age_curve(spark, sf, duck):
+    from touchline.plans import report as R
+
+    got = {(r["age"], r["position"]): r for r in R.run_player_age_curve(spark, sf, as_of="2022-06-01").collect()}
+    want = duck.execute(
+        "SELECT CAST(2022 - year(date_of_birth) AS INTEGER), position, count(*), avg(market_value_in_gbp), "
+        "list(market_value_in_gbp ORDER BY market_value_in_gbp) FROM tm_players "
+        "WHERE market_value_in_gbp IS NOT NULL AND NOT isnan(market_value_in_gbp) AND date_of_birth IS NOT NULL "
+        "GROUP BY 1, 2"
+    ).fetchall()
+    assert len(got) == len(want)
+    for age, position, n, mean, values in want:
+        row = got[(age, position)]
+        assert row["players"] == n and row["mean_value_gbp"] == pytest.approx(mean)
+        ranks = [i + 1 for i, v in enumerate(values) if v == row["median_value_gbp"]]
+        assert any(abs(r - 0.5 * n) <= 0.0001 * n + 1 for r in ranks)
+
+
 def test_club_squad_value_matches_scores(spark, sf):
     import math
 
