@@ -134,6 +134,24 @@ def test_correlation_is_null_where_undefined(spark):
     assert rows[7]["rho"] == pytest.approx(1.0)
 
 
+def test_shot_map_job_parts(spark, sf):
+    import math
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="touchline-map-")
+    parts = P.shot_map_job(spark, sf, shooter_id=1, out_path=out)
+    points = parts.points.collect()
+    outline = parts.outline.orderBy("i").collect()
+    assert len(outline) == 100 and [r["i"] for r in outline] == list(range(100))
+    assert parts.table.columns == ["name", "date", "shotResult", "shotType"]
+    assert parts.table.count() == len(points)
+    first = points[0]
+    t = 2 * math.pi * 7 / 100
+    a, b = first["radius_x"] * math.cos(t), first["radius_y"] * math.sin(t)
+    assert outline[7]["x"] == pytest.approx(first["centre_x"] + first["scale_x"] * (a - b) / math.sqrt(2))
+    assert spark.read.parquet(f"{out}/outline").count() == 100
+
+
 def test_shot_map_keeps_points_without_ellipse(event_data):
     rows = P.shot_map(*event_data, shooter_id=3).collect()
     assert len(rows) == 1
