@@ -16,3 +16,16 @@ def test_shot_search_and_directory_from_the_command_line(spark, sf):
     assert shots.where("shotResult <> 'Goal'").count() == 0
     assert spark.read.parquet(f"{out}/quality/report").count() == 9
     assert os.path.isdir(f"{out}/directory")
+
+
+def test_valuation_fit_and_rescore_from_the_command_line(spark, sf):
+    out = tempfile.mkdtemp(prefix="touchline-cli-")
+    main(["valuation", "--tables", sf, "--out", f"{out}/valuation"])
+    scored = spark.read.parquet(f"{out}/valuation/scored")
+    assert {r["split"] for r in scored.select("split").distinct().collect()} <= {"train", "test", "other"}
+    assert spark.read.parquet(f"{out}/valuation/error_summary").count() == 1
+    text = spark.read.option("header", True).csv(f"{out}/valuation/scored_text")
+    assert text.count() == scored.count() and "features" in text.columns
+    main(["fit-model", "--tables", sf, "--model", f"{out}/model"])
+    main(["rescore", "--tables", sf, "--model", f"{out}/model", "--out", f"{out}/rescored"])
+    assert spark.read.parquet(f"{out}/rescored").count() == scored.count()
