@@ -125,18 +125,20 @@ def stream_goal_windows(
 ) -> StreamingQuery:
     """Shots and goals per league and match day, late shots included.
 
-    Each shot takes its match day from the static games table. No watermark
-    is set, on purpose: a shot arriving however late still updates its
-    day, whose count is kept in state (one small row per league and day).
+    Each shot takes its kick-off from the static games table and is counted
+    in the one-day event-time window of that kick-off. No watermark is set,
+    on purpose: a shot arriving however late still updates its day, whose
+    count is kept in state (one small row per league and day).
     """
     stream = file_stream(spark, landing, FD_SHOTS, max_files_per_trigger)
-    days = games.where(F.col("date").isNotNull()).select(
-        "gameID", "leagueID", F.to_date("date").alias("day")
-    )
-    per_day = stream.select("gameID", "shotResult").join(days, "gameID").groupBy("leagueID", "day").agg(
+    kickoffs = games.where(F.col("date").isNotNull()).select("gameID", "leagueID", "date")
+    windows = stream.select("gameID", "shotResult").join(kickoffs, "gameID").groupBy(
+        "leagueID", F.window("date", "1 day").alias("match_day")
+    ).agg(
         F.count(F.lit(1)).alias("shots"),
         F.count_if(F.col("shotResult") == F.lit("Goal")).alias("goals"),
     )
+    per_day = windows.select("leagueID", F.to_date(F.col("match_day.start")).alias("day"), "shots", "goals")
     store = goal_windows_table(table)
     writer = per_day.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: store.write_and_compact(batch, batch_id)
