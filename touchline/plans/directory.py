@@ -51,7 +51,9 @@ def player_directory(
     """The directory: exact-name matches, full-outer matched to market values.
 
     Market-value rows matching no matched name keep a row of their own in
-    which only the value is set; they sort first, having no id.
+    which only the value is set; they sort first, having no id. The sort
+    continues over the other columns, which keeps the stated id order and
+    lets the range partitioner split a long run of id-less rows.
     """
     fd = fd_players.select("playerID", "name")
     tm = tm_players.select(
@@ -65,7 +67,7 @@ def player_directory(
         "playerID", "name", "country_of_birth", "date_of_birth",
         calendar_age(F.col("date_of_birth"), as_of).alias("age"),
         "position", "foot", "market_value",
-    ).orderBy(F.asc_nulls_first("playerID"))
+    ).orderBy(*directory_order())
 
 
 def directory_top_rows(directory: DataFrame, n: int = 20) -> DataFrame:
