@@ -32,6 +32,11 @@ SHOT_RESULTS = ["Goal", "OwnGoal", "MissedShots", "BlockedShot", "SavedShot", "S
 SHOT_TYPES = ["RightFoot", "LeftFoot", "Head", "OtherBodyPart"]
 
 
+def is_goal() -> Column:
+    """A shot whose result is exactly `Goal` (an own goal is not a goal)."""
+    return F.col("shotResult") == F.lit("Goal")
+
+
 def present(c: Column) -> Column:
     """True when a double is neither null nor NaN."""
     return c.isNotNull() & ~F.isnan(c)

@@ -11,18 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import is_goal
 from touchline.sources.tables import read_table, read_tables
 
 
-def _goal():
-    return F.col("shotResult") == F.lit("Goal")
-
-
 def situation_conversion(shots: DataFrame) -> DataFrame:
     """Per situation and last action: shots, goals, conversion and expected goals."""
     per = shots.groupBy("situation", "lastAction").agg(
         F.count(F.lit(1)).alias("shots"),
-        F.count_if(_goal()).alias("goals"),
+        F.count_if(is_goal()).alias("goals"),
         F.sum("xGoal").alias("expected_goals"),
     )
     return per.select(
@@ -41,7 +38,7 @@ def xg_calibration(shots: DataFrame, buckets: int = 10) -> DataFrame:
     x = F.col("xGoal")
     ok = x.isNotNull() & ~F.isnan(x) & (x >= 0) & (x <= 1)
     binned = shots.where(ok).select(
-        F.least(F.lit(buckets - 1), F.floor(x * F.lit(buckets))).cast("int").alias("bucket"), x, _goal().alias("_g")
+        F.least(F.lit(buckets - 1), F.floor(x * F.lit(buckets))).cast("int").alias("bucket"), x, is_goal().alias("_g")
     )
     per = binned.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("shots"), F.count_if("_g").alias("goals"), F.avg("xGoal").alias("mean_xgoal")
@@ -61,7 +58,7 @@ def player_form(shots: DataFrame, games: DataFrame, last: int = 5) -> DataFrame:
     games without a kick-off are left out.
     """
     per_match = shots.groupBy("shooterID", "gameID").agg(
-        F.count(F.lit(1)).alias("shots"), F.count_if(_goal()).alias("goals")
+        F.count(F.lit(1)).alias("shots"), F.count_if(is_goal()).alias("goals")
     )
     dated = per_match.join(games.where(F.col("date").isNotNull()).select("gameID", "date"), "gameID")
     recent = Window.partitionBy("shooterID").orderBy("date", "gameID").rowsBetween(-(last - 1), 0)
@@ -79,7 +76,7 @@ def assist_pairs(shots: DataFrame, players: DataFrame) -> DataFrame:
     which keeps the join small whatever the shot count.
     """
     pairs = shots.where(F.col("assisterID").isNotNull()).groupBy("assisterID", "shooterID").agg(
-        F.count(F.lit(1)).alias("shots"), F.count_if(_goal()).alias("goals")
+        F.count(F.lit(1)).alias("shots"), F.count_if(is_goal()).alias("goals")
     )
     names = players.select("playerID", "name")
     assisters = names.select(F.col("playerID").alias("assisterID"), F.col("name").alias("assister_name"))
@@ -98,7 +95,7 @@ def goal_timing(shots: DataFrame, games: DataFrame, interval: int = 15) -> DataF
     """
     start = (F.floor(F.col("minute") / F.lit(interval)) * F.lit(interval)).cast("int")
     per_game = shots.where(F.col("minute").isNotNull()).groupBy("gameID", start.alias("from_minute")).agg(
-        F.count(F.lit(1)).alias("shots"), F.count_if(_goal()).alias("goals"), F.sum("xGoal").alias("xg")
+        F.count(F.lit(1)).alias("shots"), F.count_if(is_goal()).alias("goals"), F.sum("xGoal").alias("xg")
     )
     joined = per_game.join(games.select("gameID", "leagueID"), "gameID")
     return joined.groupBy("leagueID", "from_minute").agg(
@@ -114,7 +111,7 @@ def assist_dependence(shots: DataFrame) -> DataFrame:
     counted first, so each shooter's choice runs over their assisters only.
     """
     pairs = shots.where(F.col("assisterID").isNotNull()).groupBy("shooterID", "assisterID").agg(
-        F.count(F.lit(1)).alias("shots"), F.count_if(_goal()).alias("goals")
+        F.count(F.lit(1)).alias("shots"), F.count_if(is_goal()).alias("goals")
     )
     best = pairs.groupBy("shooterID").agg(
         F.max_by(F.struct("assisterID", "goals"),
@@ -123,8 +120,8 @@ def assist_dependence(shots: DataFrame) -> DataFrame:
     per = shots.groupBy("shooterID").agg(
         F.count(F.lit(1)).alias("shots"),
         F.count_if(F.col("assisterID").isNotNull()).alias("assisted_shots"),
-        F.count_if(_goal()).alias("goals"),
-        F.count_if(_goal() & F.col("assisterID").isNotNull()).alias("assisted_goals"),
+        F.count_if(is_goal()).alias("goals"),
+        F.count_if(is_goal() & F.col("assisterID").isNotNull()).alias("assisted_goals"),
     )
     return per.join(best, "shooterID", "left").select(
         "shooterID", "shots", "assisted_shots", "goals", "assisted_goals",
@@ -141,7 +138,7 @@ def shooter_consistency(shots: DataFrame) -> DataFrame:
     standard deviation of xGoal. Both parts are per-shooter aggregates that
     combine map-side and meet by shooter id.
     """
-    per_match = shots.groupBy("shooterID", "gameID").agg(F.count_if(_goal()).alias("goals"))
+    per_match = shots.groupBy("shooterID", "gameID").agg(F.count_if(is_goal()).alias("goals"))
     matches = per_match.groupBy("shooterID").agg(
         F.count(F.lit(1)).alias("matches"),
         F.avg("goals").alias("goals_per_match"),
@@ -179,7 +176,7 @@ def shot_geometry(shots: DataFrame) -> DataFrame:
     for edge in DISTANCE_BANDS[1:]:
         band = F.when(distance >= F.lit(edge), F.lit(edge)).otherwise(band)
     placed = shots.where(ok).select(
-        "shooterID", band.alias("band_from_m"), distance.alias("_d"), angle.alias("_a"), _goal().alias("_g")
+        "shooterID", band.alias("band_from_m"), distance.alias("_d"), angle.alias("_a"), is_goal().alias("_g")
     )
     return placed.groupBy("shooterID", "band_from_m").agg(
         F.count(F.lit(1)).alias("shots"), F.count_if("_g").alias("goals"),

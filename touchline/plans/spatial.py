@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import NO_FILTER, pitch_x, pitch_y, present
+from touchline.functions.columns import NO_FILTER, is_goal, pitch_x, pitch_y, present
 from touchline.operators.moments import (
     confidence_ellipses,
     correlation,
@@ -84,7 +84,7 @@ def shot_zone_grid(shots: DataFrame, nx: int = 12, ny: int = 8) -> DataFrame:
         "shooterID",
         zone(F.col("positionX"), nx).alias("zone_x"),
         zone(F.col("positionY"), ny).alias("zone_y"),
-        (F.col("shotResult") == F.lit("Goal")).alias("_goal"),
+        is_goal().alias("_goal"),
     )
     return placed.groupBy("shooterID", "zone_x", "zone_y").agg(
         F.count(F.lit(1)).alias("shots"), F.count_if("_goal").alias("goals")

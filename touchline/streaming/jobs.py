@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from touchline.functions.columns import is_goal
 from touchline.plans.features import career_totals
 from touchline.sources.schemas import FD_SHOTS, TM_APPEARANCES, TM_PLAYERS
 from touchline.streaming.keyed_table import KeyedTable
@@ -98,7 +99,7 @@ def stream_shot_counts(
     stream = file_stream(spark, landing, FD_SHOTS, max_files_per_trigger)
     counts = stream.groupBy("shooterID").agg(
         F.count(F.lit(1)).alias("shots"),
-        F.count_if(F.col("shotResult") == F.lit("Goal")).alias("goals"),
+        F.count_if(is_goal()).alias("goals"),
     )
     store = shot_counts_table(table)
     writer = counts.writeStream.outputMode("update").foreachBatch(
@@ -136,7 +137,7 @@ def stream_goal_windows(
         "leagueID", F.window("date", "1 day").alias("match_day")
     ).agg(
         F.count(F.lit(1)).alias("shots"),
-        F.count_if(F.col("shotResult") == F.lit("Goal")).alias("goals"),
+        F.count_if(is_goal()).alias("goals"),
     )
     per_day = windows.select("leagueID", F.to_date(F.col("match_day.start")).alias("day"), "shots", "goals")
     store = goal_windows_table(table)
