@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 from touchline.plans import directory, profiles, quality, shots, spatial, valuation
 from touchline.sources.ingest import ingest_sources
+from touchline.sources.tables import read_table
 from touchline.streaming import jobs
 
 
@@ -63,8 +64,7 @@ STREAMS = {
     "career-totals": lambda spark, a: jobs.stream_career_totals(
         spark, a.landing, a.table, a.checkpoint, not a.continuous),
     "goal-windows": lambda spark, a: jobs.stream_goal_windows(
-        spark, a.landing, spark.read.parquet(f"{a.tables}/fd_games.parquet"), a.table, a.checkpoint,
-        not a.continuous),
+        spark, a.landing, read_table(spark, a.tables, "fd_games"), a.table, a.checkpoint, not a.continuous),
     "appearance-upsert": lambda spark, a: jobs.appearance_upsert(
         spark, a.landing, a.table, a.quarantine, a.checkpoint, not a.continuous),
     "player-upsert": lambda spark, a: jobs.player_snapshot_upsert(
