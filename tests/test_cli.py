@@ -18,6 +18,17 @@ def test_shot_search_and_directory_from_the_command_line(spark, sf):
     assert os.path.isdir(f"{out}/directory")
 
 
+def test_ingest_from_the_command_line(spark):
+    # A made-up raw file with one row lacking its id.
+    raw = tempfile.mkdtemp(prefix="touchline-cli-raw-")
+    with open(os.path.join(raw, "players.csv"), "w", encoding="latin-1") as fh:
+        fh.write("playerID,name\n1,José\n,Nobody\n")
+    out = tempfile.mkdtemp(prefix="touchline-cli-")
+    main(["ingest", "--raw", f"fd_players={raw}", "--out", out])
+    report = spark.read.parquet(f"{out}/_load_report").collect()
+    assert [tuple(r) for r in report] == [("fd_players", 2, 1, 1)]
+
+
 def test_valuation_fit_and_rescore_from_the_command_line(spark, sf):
     out = tempfile.mkdtemp(prefix="touchline-cli-")
     main(["valuation", "--tables", sf, "--out", f"{out}/valuation"])
