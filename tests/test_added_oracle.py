@@ -19,6 +19,7 @@ CASES = [
     (FN.run_assist_dependence, FN.ASSIST_DEPENDENCE_SQL),
     (FN.run_shooter_consistency, FN.SHOOTER_CONSISTENCY_SQL),
     (FT.run_competition_scoring, FT.COMPETITION_SCORING_SQL),
+    (FN.run_season_shot_conversion, FN.SEASON_SHOT_CONVERSION_SQL),
 ]
 
 

@@ -130,6 +130,27 @@ def assist_dependence(shots: DataFrame) -> DataFrame:
     )
 
 
+def season_shot_conversion(shots: DataFrame, games: DataFrame) -> DataFrame:
+    """Per shooter and season: shots, goals, conversion and goals minus expected goals.
+
+    Shots take the season of their game; shots of unknown games are left
+    out. Shots are first reduced per shooter and game, so the join to the
+    games moves one row per shooter and match.
+    """
+    per_game = shots.groupBy("shooterID", "gameID").agg(
+        F.count(F.lit(1)).alias("shots"), F.count_if(is_goal()).alias("goals"), F.sum("xGoal").alias("xg")
+    )
+    seasoned = per_game.join(games.select("gameID", "season"), "gameID")
+    per = seasoned.groupBy("shooterID", "season").agg(
+        F.sum("shots").alias("shots"), F.sum("goals").alias("goals"), F.sum("xg").alias("expected_goals")
+    )
+    return per.select(
+        "shooterID", "season", "shots", "goals",
+        F.try_divide(F.col("goals").cast("double"), F.col("shots")).alias("conversion"),
+        "expected_goals", (F.col("goals") - F.col("expected_goals")).alias("goals_minus_expected"),
+    )
+
+
 def shooter_consistency(shots: DataFrame) -> DataFrame:
     """Per shooter: how steady their scoring and chance quality are.
 
@@ -219,6 +240,20 @@ def run_shooter_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shooter_consistency(read_table(spark, tables_dir, "fd_shots"))
 
 
+def run_season_shot_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return season_shot_conversion(*read_tables(spark, tables_dir, "fd_shots", "fd_games"))
+
+
+SEASON_SHOT_CONVERSION_SQL = """
+SELECT s.shooterID, g.season, count(*) AS shots, count(*) FILTER (WHERE s.shotResult = 'Goal') AS goals,
+       (count(*) FILTER (WHERE s.shotResult = 'Goal'))::DOUBLE / count(*) AS conversion,
+       sum(s.xGoal) AS expected_goals,
+       (count(*) FILTER (WHERE s.shotResult = 'Goal')) - sum(s.xGoal) AS goals_minus_expected
+FROM fd_shots s JOIN fd_games g ON g.gameID = s.gameID
+GROUP BY s.shooterID, g.season
+"""
+
+
 SHOOTER_CONSISTENCY_SQL = """
 WITH m AS (
   SELECT shooterID, gameID, count(*) FILTER (WHERE shotResult = 'Goal') AS goals
