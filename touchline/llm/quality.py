@@ -39,8 +39,8 @@ MODEL_FEATURES = 1 << 16
 #: Likelihood-ratio statistic that a feature needs, about one chance in 20 million.
 LEAST_EVIDENCE = 30.0
 
-#: Log-likelihood ratio that a feature needs: twenty times as frequent in rejected documents.
-LEAST_RATIO = 3.0
+#: Log-likelihood ratio that a feature needs: over fifty times as frequent in rejected documents.
+LEAST_RATIO = 4.0
 
 #: Bytes of a word's beginning that are features of their own.
 BEGINNINGS = (4, 5)
@@ -52,8 +52,8 @@ _CLASSES[list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")] = 2
 _SHOUTING, _REPEATING = np.uint64(1), np.uint64(2)
 
 
-def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs of text number and feature hash."""
+def features(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs of text number and feature hash; with `known` (sorted), only of those features."""
     found = hashed_words(texts, _CLASSES)
     counts = np.diff(found.first)
     owner = np.repeat(np.arange(len(texts)), counts)
@@ -72,8 +72,25 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     for sign, often in ((_SHOUTING, 2 * np.diff(capitals) > np.diff(offsets)), (_REPEATING, 4 * np.diff(repeats) > counts)):
         owners.append(np.flatnonzero(often))
         hashes.append(np.full(int(often.sum()), sign))
-    pairs = np.unique(np.rec.fromarrays([np.concatenate(owners), np.concatenate(hashes)], names="owner,feature"))
-    return pairs["owner"], pairs["feature"]
+    if known is not None:
+        told = [np.flatnonzero(_among(known, own)) for own in hashes]
+        owners, hashes = ([own[at] for own, at in zip(x, told)] for x in (owners, hashes))
+    owner, feature = np.concatenate(owners), np.concatenate(hashes)
+    _, first = np.unique(mix(feature) ^ mix(owner), return_index=True)
+    return owner[first], feature[first]
+
+
+def _among(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes are known; a table of their first bits spares most of them the search."""
+    first_bits = np.uint64(44)
+    likely = np.zeros(1 << 20, dtype=bool)
+    likely[known >> first_bits] = True
+    found = likely[hashes >> first_bits]
+    if len(known):
+        places = np.flatnonzero(found)
+        at = np.minimum(np.searchsorted(known, hashes[places]), len(known) - 1)
+        found[places] = known[at] == hashes[places]
+    return found
 
 
 def _copy_key(text: Column) -> Column:
@@ -160,13 +177,8 @@ def evidence(text: Column, weights: Weights) -> Column:
     def run(texts: pa.Array) -> pa.Array:
         sums = []
         for part in in_parts(texts):
-            if not len(known):
-                sums.append(np.full(len(part), none))
-                continue
-            owner, feature = features(part)
-            place = np.minimum(np.searchsorted(known, feature), len(known) - 1)
-            told = known[place] == feature
-            total = np.bincount(owner[told], weights=value[place[told]], minlength=len(part))
+            owner, feature = features(part, known)
+            total = np.bincount(owner, weights=value[np.searchsorted(known, feature)] if len(known) else None, minlength=len(part))
             sums.append(np.where(total > 0, total, none))
         return pa.array(np.concatenate(sums) if sums else np.zeros(0))
 
@@ -208,7 +220,8 @@ def place_shares(judged: DataFrame, overall: float) -> DataFrame:
     paths = paths.join(hosts, F.col("host").eqNullSafe(F.col("_host"))).drop("_host")
     weight = _strength(paths, F.col("host_share"))
     share = (F.col("rejected") + weight * F.col("host_share")) / (F.col("documents") + weight)
-    return paths.select("host", "path", share.alias("share"))
+    # Stored, so that Spark knows how small the table is and need not move the documents to join it.
+    return stored(paths.select("host", "path", share.alias("share")), "shares")
 
 
 def with_chance(judged: DataFrame, shares: DataFrame) -> DataFrame:
