@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from touchline.llm.spans import let
 from touchline.llm.tables import stored
 from touchline.operators.ordinals import with_ordinal
 
@@ -154,14 +155,17 @@ def words_taken(mix: Column) -> Column:
 
 def mixed_text(text: Column, mix: Column) -> Column:
     """The text that the mix takes: each piece as often as it is taken, with its own white space, a line per copy."""
-    words = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+"), F.lit(0))
+    every = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+"), F.lit(0))
 
-    def copies(piece: Column) -> Column:
-        length = (piece["end"] - piece["start"]).cast("int")
-        cut = F.array_join(F.slice(words, piece["start"].cast("int") + 1, length), "")
-        return F.array_repeat(cut, piece["copies"].cast("int"))
+    def joined(words: Column) -> Column:
+        def copies(piece: Column) -> Column:
+            length = (piece["end"] - piece["start"]).cast("int")
+            cut = F.array_join(F.slice(words, piece["start"].cast("int") + 1, length), "")
+            return F.array_repeat(cut, piece["copies"].cast("int"))
 
-    return F.array_join(F.flatten(F.transform(mix["pieces"], copies)), "\n")
+        return F.array_join(F.flatten(F.transform(mix["pieces"], copies)), "\n")
+
+    return let(every, joined)
 
 
 def cycling_weights(docs: DataFrame) -> DataFrame:
