@@ -57,8 +57,8 @@ def fingerprint(text: Column) -> Column:
 
         return F.array_join(let(F.transform(values, bin_of), filled), "")
 
-    words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda word: word != "")
-    found = let(words, lambda own: F.when(F.size(own) > 0, let(let(hashes(own), smallest), digits)).otherwise(""))
+    bare = F.btrim(text, F.lit(" \t\n\v\f\r"))
+    found = let(bare, lambda own: F.when(own == "", "").otherwise(let(let(let(F.split(own, r"[\x20\x09-\x0D]+"), hashes), smallest), digits)))
     return F.coalesce(found, F.lit(""))
 
 
@@ -67,6 +67,11 @@ def likeness(one: Column, other: Column) -> Column:
 
     Two empty fingerprints are alike, an empty and another one are not.
     """
-    same = F.size(F.filter(F.sequence(F.lit(1), F.lit(BINS)), lambda k: F.substring(one, k, F.lit(1)) == F.substring(other, k, F.lit(1)))) / BINS
-    corrected = F.greatest((same - _BY_CHANCE) / (1 - _BY_CHANCE), F.lit(0.0))
-    return F.when((one == "") | (other == ""), (one == other).cast("double")).otherwise(corrected)
+
+    def compared(pair: Column) -> Column:
+        one, other = pair["one"], pair["other"]
+        agree = F.filter(F.sequence(F.lit(1), F.lit(BINS)), lambda k: F.substring(one, k, F.lit(1)) == F.substring(other, k, F.lit(1)))
+        corrected = F.greatest((F.size(agree) / BINS - _BY_CHANCE) / (1 - _BY_CHANCE), F.lit(0.0))
+        return F.when((one == "") | (other == ""), (one == other).cast("double")).otherwise(corrected)
+
+    return let(F.struct(one.alias("one"), other.alias("other")), compared)
