@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.sources.tables import checkpointed
+from touchline.sources.tables import scratch_path
 
 
 def category_text(df: DataFrame, col: str) -> Column:
@@ -37,44 +37,33 @@ def fit_codes(df: DataFrame, columns: list[str]) -> DataFrame:
     return counted.select("feature", "value", "rows", (F.row_number().over(rank) - 1).cast("int").alias("code"))
 
 
-# Most code rows (distinct values over all category columns) kept as a
-# dictionary on the driver and broadcast; a larger table stays distributed.
-DICTIONARY_LIMIT = 200_000
-
-
 @dataclass(frozen=True)
 class Codes:
-    """A fitted code table and whether it is small enough to broadcast."""
+    """A fitted code table that is stored, so it is computed once."""
 
     table: DataFrame
-    small: bool
 
 
-def settle_codes(codes: DataFrame, limit: int = DICTIONARY_LIMIT) -> Codes:
-    """Fix a fitted code table for repeated use, checking its size.
+def settle_codes(codes: DataFrame) -> Codes:
+    """Write a fitted code table to the shared checkpoint folder for repeated use.
 
-    At most `limit` + 1 rows are fetched: within the limit the table becomes
-    a local relation, whose size Spark knows exactly; beyond it the table is
-    checkpointed to the shared folder and joined by shuffle.
+    The size of the stored table is known to Spark, which picks the way to
+    join it from that.
     """
-    rows = codes.limit(limit + 1).collect()
-    if len(rows) <= limit:
-        return Codes(codes.sparkSession.createDataFrame(rows, codes.schema), True)
-    return Codes(checkpointed(codes), False)
+    path = scratch_path(codes.sparkSession, "codes")
+    codes.write.parquet(path)
+    return Codes(codes.sparkSession.read.schema(codes.schema).parquet(path))
 
 
 def apply_codes(df: DataFrame, codes: Codes, columns: list[str], suffix: str = "_index") -> DataFrame:
     """Add `<column><suffix>` with each column's code; unknown values get null.
 
-    One left join per column against that column's slice of the code table,
-    broadcast when the table passed the size check.
+    One left join per column against that column's slice of the code table.
     """
     out = df
     for c in columns:
         slice_ = codes.table.where(F.col("feature") == F.lit(c)).select(
             F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"{c}{suffix}")
         )
-        if codes.small:
-            slice_ = F.broadcast(slice_)
         out = out.join(slice_, category_text(out, c) == F.col(f"_v_{c}"), "left").drop(f"_v_{c}")
     return out
