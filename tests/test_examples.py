@@ -7,10 +7,13 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from touchline.functions.columns import NO_FILTER
+from touchline.operators import moments
 from touchline.plans import directory as D
 from touchline.plans import features as FT
+from touchline.plans import finishing
 from touchline.plans import report as R
 from touchline.plans import shots as S
 from touchline.plans import spatial as P
@@ -252,3 +255,19 @@ def test_name_dictionary_last_name_wins(spark):
                                   (4, None, 6)], "playerID long, name string, file_position long")
     got = {r["playerID"]: (r["name"], r["first_seen"]) for r in D.name_dictionary(rows).collect()}
     assert got == {1: ("C", 0), 2: ("B", 1), 3: ("D", 3), 4: (None, 5)}
+
+
+def test_outline_of_every_ellipse_on_a_map(spark):
+    rows = [(k, k + n / 10, 2.0 * k + n % 2) for k in (1, 2) for n in range(6)]
+    points = spark.createDataFrame(rows, "shooterID long, x double, y double")
+    ellipses = moments.confidence_ellipses(points, ["shooterID"], F.col("x"), F.col("y"))
+    outline = P.shot_map_outline(points.join(ellipses, "shooterID"), 10).collect()
+    assert len(outline) == 20 and len({r.ellipse for r in outline}) == 2
+
+
+def test_shots_beyond_the_goal_line_have_no_negative_angle(spark):
+    rows = [(1, 1.02, 0.2, "Goal"), (2, 0.9, 0.5, "SavedShot")]
+    shots = spark.createDataFrame(rows, "shooterID long, positionX double, positionY double, shotResult string")
+    got = {r.shooterID: r for r in finishing.shot_geometry(shots).collect()}
+    assert got[1].mean_angle_deg == 0 and abs(got[1].mean_distance_m - 20.4) < 1e-9
+    assert abs(got[2].mean_angle_deg - 2 * math.degrees(math.atan(3.66 / 10.5))) < 1e-9

@@ -183,12 +183,12 @@ def shot_geometry(shots: DataFrame) -> DataFrame:
     centre of the goal attacked (x = 105, y = 34) and the angle is the one
     the goal mouth subtends from the shot, in degrees. A band is named by
     its lower edge in metres; the last band is open. Shots without a valid
-    position are left out.
+    position are left out; one placed beyond the goal line counts as on it.
     """
     x = F.col("positionX")
     y = F.col("positionY")
     ok = x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y)
-    dx = F.lit(105.0) - x * F.lit(105.0)
+    dx = F.greatest(F.lit(105.0) - x * F.lit(105.0), F.lit(0.0))
     dy = y * F.lit(68.0) - F.lit(34.0)
     distance = F.sqrt(dx * dx + dy * dy)
     half = GOAL_WIDTH / 2
@@ -292,7 +292,7 @@ FROM per LEFT JOIN best ON best.shooterID = per.shooterID AND best.rn = 1
 
 SHOT_GEOMETRY_SQL = """
 WITH p AS (
-  SELECT shooterID, shotResult, 105.0 - positionX * 105.0 AS dx, positionY * 68.0 - 34.0 AS dy
+  SELECT shooterID, shotResult, greatest(105.0 - positionX * 105.0, 0.0) AS dx, positionY * 68.0 - 34.0 AS dy
   FROM fd_shots
   WHERE positionX IS NOT NULL AND positionY IS NOT NULL AND NOT isnan(positionX) AND NOT isnan(positionY)
 ), d AS (

@@ -127,9 +127,9 @@ def shot_map(
 
 
 def shot_map_outline(map_rows: DataFrame, k: int = 100) -> DataFrame:
-    """The k outline points of a shot map's ellipse (none without an ellipse)."""
-    one = map_rows.select(*ELLIPSE_COLUMNS).limit(1)
-    return outline_points(one.withColumn("_map", F.lit(0)), ["_map"], k).drop("_map")
+    """The k outline points of every ellipse of a shot map, told apart by `ellipse` (none without an ellipse)."""
+    ellipses = map_rows.select(*ELLIPSE_COLUMNS).distinct()
+    return outline_points(ellipses.withColumn("ellipse", F.xxhash64(*ELLIPSE_COLUMNS)), ["ellipse"], k)
 
 
 @dataclass(frozen=True)
