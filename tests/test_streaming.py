@@ -102,3 +102,20 @@ def test_upsert_latest_delivery_wins(spark, place):
     got = {r["appearance_id"]: r["goals"] for r in jobs.appearances_table(place["table"]).read(spark).collect()}
     assert got == {"1_2": 7, "1_3": 4}
     assert spark.read.parquet(place["quarantine"]).count() == 1
+
+
+def test_upsert_does_not_depend_on_batches(spark, place):
+    """part-10 arrives after part-9, though its name sorts first."""
+    def app(aid, goals):
+        return (aid, 1, 2, dt.date(2020, 1, 1), "PRA", goals, 0, 90, 0, 0)
+
+    for folder, names in {"landing": ["part-9", "part-10"], "several": ["arrival-1/part-9", "arrival-1/part-10", "arrival-0/part-11"]}.items():
+        landing = f"{place['landing']}-{folder}"
+        for k, name in enumerate(names):
+            path = os.path.join(landing, name)
+            land(os.path.dirname(path), os.path.basename(path), [app("1_2", k)], APPEARANCE_TYPE)
+            os.utime(path, (1_600_000_000 + k, 1_600_000_000 + k))
+        for files in (None, 1):
+            out = [f"{place[k]}-{folder}-{files}" for k in ("table", "quarantine", "checkpoint")]
+            jobs.appearance_upsert(spark, landing, *out, max_files_per_trigger=files)
+            assert [r["goals"] for r in jobs.appearances_table(out[0]).read(spark).collect()] == [1]

@@ -97,7 +97,8 @@ def main(argv=None) -> None:
         p.add_argument("--landing", required=True)
         p.add_argument("--table", required=True)
         p.add_argument("--checkpoint", required=True)
-        p.add_argument("--quarantine", default=None)
+        if name.endswith("-upsert"):
+            p.add_argument("--quarantine", required=True, help="folder for rows without a key")
         p.add_argument("--tables", default=None)
         p.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
     args = parser.parse_args(argv)

@@ -21,7 +21,6 @@ it on local disk and in the checkpoint instead of executor memory.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,7 +31,12 @@ from touchline.plans.features import career_totals
 from touchline.sources.schemas import FD_SHOTS, TM_APPEARANCES, TM_PLAYERS
 from touchline.streaming.keyed_table import KeyedTable
 
-FILE_ORDER = ["_file", "_row"]
+#: Where a row stands in the sequence of deliveries: arrival, then part, then row.
+POSITION = T.StructType([
+    T.StructField("_arrival", T.LongType()),
+    T.StructField("_part", T.StructType([T.StructField("length", T.IntegerType()), T.StructField("name", T.StringType())])),
+    T.StructField("_row", T.LongType()),
+])
 
 
 def file_stream(
@@ -44,18 +48,25 @@ def file_stream(
 ) -> DataFrame:
     """Rows of the Parquet files arriving in `landing`, with the declared schema.
 
-    Files are taken oldest first. With `with_position` every row carries
-    its file path and row number in the file (`_file`, `_row`), which order
-    the rows of one batch as they were delivered.
+    Files are taken oldest first, from subfolders too. With `with_position`
+    every row carries its `POSITION`. A delivery of several files lands in a
+    folder `arrival-<n>` and counts as arrival n, its parts in the order of
+    their numbers; any other file arrives when it was last written. One
+    landing folder takes deliveries of one kind.
     """
-    reader = spark.readStream.schema(schema).format("parquet")
+    reader = spark.readStream.schema(schema).format("parquet").option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.load(landing)
     if with_position:
+        path = F.col("_metadata.file_path")
+        numbered = F.regexp_extract(path, r"/arrival-([0-9]+)/[^/]*$", 1).try_cast("long")
+        written = F.unix_micros(F.col("_metadata.file_modification_time"))
         stream = stream.select(
             *[F.col(f.name) for f in schema.fields],
-            F.col("_metadata.file_path").alias("_file"),
+            F.coalesce(numbered, written).alias("_arrival"),
+            # A longer name of the same form has the higher number: part-10 follows part-9.
+            F.struct(F.length(path).alias("length"), path.alias("name")).alias("_part"),
             F.col("_metadata.row_index").alias("_row"),
         )
     return stream
@@ -196,24 +207,23 @@ def stream_career_totals(
     return _finish(writer, checkpoint, available_now)
 
 
+def _delivered_table(path: str, key: str, schema: T.StructType) -> KeyedTable:
+    return KeyedTable(path, (key,), T.StructType(schema.fields + POSITION.fields), tuple(POSITION.fieldNames()))
+
+
 def appearances_table(path: str) -> KeyedTable:
-    return KeyedTable(path, ("appearance_id",), TM_APPEARANCES)
+    return _delivered_table(path, "appearance_id", TM_APPEARANCES)
 
 
 def players_table(path: str) -> KeyedTable:
-    return KeyedTable(path, ("player_id",), TM_PLAYERS)
+    return _delivered_table(path, "player_id", TM_PLAYERS)
 
 
 def _upsert_batch(store: KeyedTable, quarantine: str, batch: DataFrame, batch_id: int) -> None:
-    """Quarantine key-less rows and merge the rest; the batch is read once for both."""
-    cols = [f.name for f in store.schema.fields]
+    """Quarantine key-less rows and merge the rest."""
     key = F.col(store.keys[0])
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        batch.where(key.isNull()).select(*cols).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-        store.write_and_compact(batch.where(key.isNotNull()), batch_id, order=[F.col(c) for c in FILE_ORDER])
-    finally:
-        batch.unpersist()
+    batch.where(key.isNull()).drop(*store.order).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+    store.write_and_compact(batch.where(key.isNotNull()), batch_id)
 
 
 def upsert_stream(
@@ -222,11 +232,11 @@ def upsert_stream(
 ) -> StreamingQuery:
     """Merge arriving deliveries into `store` by key, later rows replacing earlier.
 
-    Inside a batch the last row in delivery order (file path, then row in
-    the file) wins; across batches the later batch wins. Rows without a key
-    go to the `quarantine` table.
+    The last row in the sequence of deliveries wins, however the files are
+    cut into batches. Rows without a key go to the `quarantine` table.
     """
-    stream = file_stream(spark, landing, store.schema, max_files_per_trigger, with_position=True)
+    schema = T.StructType([f for f in store.schema.fields if f.name not in store.order])
+    stream = file_stream(spark, landing, schema, max_files_per_trigger, with_position=True)
     writer = stream.writeStream.foreachBatch(
         lambda batch, batch_id: _upsert_batch(store, quarantine, batch, batch_id)
     )

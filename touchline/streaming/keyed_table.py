@@ -11,7 +11,8 @@ Layout under the table path:
   appended only after the snapshot's files are complete.
 
 Reading takes the newest finished snapshot and the batches after it, and
-keeps per key the row of the highest batch. The work of a batch is
+keeps per key the row of the highest batch, or the one that comes last by
+the table's own `order` columns. The work of a batch is
 proportional to the batch; compaction bounds what a read has to resolve.
 """
 
@@ -36,24 +37,26 @@ class KeyedTable:
     path: str
     keys: tuple[str, ...]
     schema: T.StructType
+    #: Stored columns that rank the rows of a key, whatever batch brought them; `read` leaves them out.
+    order: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
-    def _latest(self, rows: DataFrame, order) -> DataFrame:
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        order = F.struct(*(self.order or [BATCH]))
         values = [c for c in self.columns if c not in self.keys]
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*[F.col(c) for c in values]), order).alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*self.columns)
 
-    def write_batch(self, rows: DataFrame, batch_id: int, order: list | None = None) -> None:
-        """Store a batch's rows, keeping the last row per key inside the batch.
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows, of a table with `order` only the last one per key.
 
-        `order` (columns) ranks rows of one key inside the batch; without it
-        the batch must hold at most one row per key.
+        Without `order` the batch must hold at most one row per key.
         """
-        if order:
-            rows = self._latest(rows, F.struct(*order))
+        if self.order:
+            rows = self._latest(rows)
         rows.select(*self.columns).write.mode("overwrite").parquet(f"{self.path}/log/{BATCH}={batch_id}")
 
     def _snapshot_upto(self, spark: SparkSession) -> int | None:
@@ -91,21 +94,26 @@ class KeyedTable:
         """The current row of every key."""
         versions = self._versions(spark)
         if versions is None:
-            return spark.createDataFrame([], self.schema)
-        return self._latest(versions, F.col(BATCH))
+            return spark.createDataFrame([], self.schema).drop(*self.order)
+        return self._latest(versions).drop(*self.order)
 
     def compact(self, spark: SparkSession, upto: int) -> None:
-        """Write the current table as of batch `upto` as a snapshot, then list it."""
+        """Write the current table as of batch `upto` as a snapshot, then list it.
+
+        A snapshot that is already listed stays as it is.
+        """
+        listed = self._snapshot_upto(spark)
+        if listed is not None and listed >= upto:
+            return
         versions = self._versions(spark)
         if versions is None:
             return
-        current = self._latest(versions.where(F.col(BATCH) <= F.lit(upto)), F.col(BATCH))
+        current = self._latest(versions.where(F.col(BATCH) <= F.lit(upto)))
         current.write.mode("overwrite").parquet(f"{self.path}/snapshot/upto={upto}")
         spark.createDataFrame([(upto,)], "upto long").write.mode("append").parquet(f"{self.path}/_snapshots")
 
-    def write_and_compact(self, rows: DataFrame, batch_id: int, order: list | None = None,
-                          compact_every: int | None = 100) -> None:
+    def write_and_compact(self, rows: DataFrame, batch_id: int, compact_every: int | None = 100) -> None:
         """`write_batch`, then a snapshot after every `compact_every` batches."""
-        self.write_batch(rows, batch_id, order)
+        self.write_batch(rows, batch_id)
         if compact_every and batch_id % compact_every == compact_every - 1:
             self.compact(rows.sparkSession, batch_id)
