@@ -8,10 +8,11 @@ over recent matches and who creates chances for whom.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import is_goal
+from touchline.operators.ordinals import with_ordinal
 from touchline.sources.tables import read_table, read_tables
 
 
@@ -52,21 +53,25 @@ def xg_calibration(shots: DataFrame, buckets: int = 10) -> DataFrame:
 def player_form(shots: DataFrame, games: DataFrame, last: int = 5) -> DataFrame:
     """Per shooter and match: goals and shots in the match and over the last matches.
 
-    Shots are first reduced to one row per shooter and match, so the
-    window per shooter runs over that shooter's matches, not their shots.
-    Matches are ordered by kick-off, then id; shots of unknown games or
-    games without a kick-off are left out.
+    Shots are first reduced to one row per shooter and match. These rows are
+    numbered by shooter, kick-off and game id, and each one counts towards
+    its own number and the next `last - 1`, so a shooter of any number of
+    matches is spread over many tasks. Shots of unknown games or games
+    without a kick-off are left out.
     """
     per_match = shots.groupBy("shooterID", "gameID").agg(
         F.count(F.lit(1)).alias("shots"), F.count_if(is_goal()).alias("goals")
     )
     dated = per_match.join(games.where(F.col("date").isNotNull()).select("gameID", "date"), "gameID")
-    recent = Window.partitionBy("shooterID").orderBy("date", "gameID").rowsBetween(-(last - 1), 0)
-    return dated.select(
-        "shooterID", "gameID", "date", "shots", "goals",
-        F.sum("shots").over(recent).alias("shots_recent"),
-        F.sum("goals").over(recent).alias("goals_recent"),
+    numbered = with_ordinal(dated, "number", [F.col("shooterID"), F.col("date"), F.col("gameID")])
+    towards = numbered.select("*", F.explode(F.sequence(F.lit(0), F.lit(last - 1))).alias("ahead"))
+    own = lambda column: F.max(F.when(F.col("ahead") == 0, F.col(column))).alias(column)
+    sums = towards.groupBy("shooterID", (F.col("number") + F.col("ahead")).alias("number")).agg(
+        own("gameID"), own("date"), own("shots"), own("goals"),
+        F.sum("shots").alias("shots_recent"), F.sum("goals").alias("goals_recent"),
     )
+    # Numbers past a shooter's last match have no match of their own.
+    return sums.where(F.col("gameID").isNotNull()).drop("number")
 
 
 def assist_pairs(shots: DataFrame, players: DataFrame) -> DataFrame:
