@@ -130,3 +130,8 @@ def test_search_urls_keep_spaces_and_accents(spark):
     assert [tuple(r) for r in got] == [
         (1, "https://futbol.example.org/es/busqueda?q=+José++O'Neil+&tipo=j")
     ]
+
+
+def test_profile_after_thousands_of_unclosed_tags():
+    _check(profile_fields("<p>" * 5000 + PROFILE))
+    assert first_link("<p>" * 5000 + SEARCH) == "j/j1.html"

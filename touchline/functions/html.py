@@ -58,9 +58,11 @@ class Element:
         return (c for c in self.children if isinstance(c, Element))
 
     def descendants(self):
-        for child in self.elements():
-            yield child
-            yield from child.descendants()
+        waiting = [*self.elements()][::-1]
+        while waiting:
+            el = waiting.pop()
+            yield el
+            waiting.extend([*el.elements()][::-1])
 
     def find(self, tag: str, cls: str | None = None, exact_class: str | None = None):
         for el in self.descendants():
@@ -77,9 +79,13 @@ class Element:
         return [el for el in self.descendants() if el.tag == tag and (cls is None or cls in el.classes())]
 
     def text(self) -> str:
-        parts = []
-        for c in self.children:
-            parts.append(c.text() if isinstance(c, Element) else c)
+        parts, waiting = [], self.children[::-1]
+        while waiting:
+            c = waiting.pop()
+            if isinstance(c, Element):
+                waiting.extend(c.children[::-1])
+            else:
+                parts.append(c)
         return "".join(parts)
 
 
@@ -226,9 +232,13 @@ def _first_link_udf(pages: pd.Series) -> pd.Series:
 
 
 def profile(html: Column) -> Column:
-    """Struct of photo, rows, full_name, labels (label, value) and position."""
+    """Struct of photo, rows, full_name, labels (label, value) and position.
+
+    Marked nondeterministic so that Spark parses a page once instead of
+    copying the call into every filter and column that uses it.
+    """
     ship_to_workers()
-    return _profile_udf(html)
+    return _profile_udf.asNondeterministic()(html)
 
 
 def search_first_link(html: Column) -> Column:

@@ -45,6 +45,10 @@ def _normalise_names(names: pd.Series) -> pd.Series:
 
 
 def normalised_name(c: Column) -> Column:
-    """Column form of `normalise_name_text`."""
+    """Column form of `normalise_name_text`.
+
+    Marked nondeterministic so that Spark normalises a name once instead of
+    copying the call into filters on its result.
+    """
     ship_to_workers()
-    return _normalise_names(c)
+    return _normalise_names.asNondeterministic()(c)
