@@ -100,7 +100,7 @@ def test_ellipse_of_worked_example(spark):
     assert one["scale_y"] == pytest.approx(0.204)
     assert rows[2]["rho"] is None and rows[2]["radius_x"] is None
     assert rows[3]["n"] == 1 and rows[3]["rho"] is None and rows[3]["scale_x"] is None
-    assert rows[3]["centre_x"] is None
+    assert rows[3]["centre_x"] == pytest.approx(0.105)
     assert rows[4]["n"] == 0 and rows[4]["centre_x"] is None
     outline = {r["i"]: r for r in P.outline_points(P.confidence_ellipse(shots), ["shooterID"], 100).collect()
                if r["shooterID"] == 1}
@@ -271,3 +271,9 @@ def test_shots_beyond_the_goal_line_have_no_negative_angle(spark):
     got = {r.shooterID: r for r in finishing.shot_geometry(shots).collect()}
     assert got[1].mean_angle_deg == 0 and abs(got[1].mean_distance_m - 20.4) < 1e-9
     assert abs(got[2].mean_angle_deg - 2 * math.degrees(math.atan(3.66 / 10.5))) < 1e-9
+
+
+def test_single_point_is_its_own_centre(spark):
+    points = spark.createDataFrame([(1, 2.0, 3.0), (2, None, 3.0)], "k int, x double, y double")
+    rows = moments.confidence_ellipses(points, ["k"], F.col("x"), F.col("y")).orderBy("k").collect()
+    assert [(r.n, r.centre_x, r.centre_y, r.rho, r.scale_x) for r in rows] == [(1, 2.0, 3.0, None, None), (0, None, None, None, None)]

@@ -43,22 +43,20 @@ def correlation(var_x: Column, var_y: Column, cov_xy: Column) -> Column:
     return F.when((var_x > 0) & (var_y > 0), cov_xy / F.sqrt(var_x * var_y))
 
 
-def ellipse_columns(n_std: float = 3.0, centre_from: int = 1) -> list[Column]:
+def ellipse_columns(n_std: float = 3.0) -> list[Column]:
     """Centre, correlation, radii and scales from the columns of `moments`.
 
     rho is clamped to [-1, 1] against rounding; the radii sqrt(1 +- rho) are
     those of the unit ellipse before its 45 degree rotation, and the scales
-    n_std * sd stretch it onto the data. The centre is given for groups of
-    at least `centre_from` points: 1 keeps the mean of a single shot, 2
-    leaves every moment of a one-shot group null, as no ellipse exists.
+    n_std * sd stretch it onto the data. A single point is its own centre
+    and has no ellipse.
     """
     raw = correlation(F.col("var_x"), F.col("var_y"), F.col("cov_xy"))
     rho = F.when(raw.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
-    enough = F.col("n") >= F.lit(centre_from)
     return [
         F.col("n"),
-        F.when(enough, F.col("mean_x")).alias("centre_x"),
-        F.when(enough, F.col("mean_y")).alias("centre_y"),
+        F.col("mean_x").alias("centre_x"),
+        F.col("mean_y").alias("centre_y"),
         rho.alias("rho"),
         F.sqrt(F.lit(1.0) + rho).alias("radius_x"),
         F.sqrt(F.lit(1.0) - rho).alias("radius_y"),
@@ -67,16 +65,15 @@ def ellipse_columns(n_std: float = 3.0, centre_from: int = 1) -> list[Column]:
     ]
 
 
-def confidence_ellipses(
-    df: DataFrame, keys, x: Column, y: Column, n_std: float = 3.0, centre_from: int = 2
-) -> DataFrame:
+def confidence_ellipses(df: DataFrame, keys, x: Column, y: Column, n_std: float = 3.0) -> DataFrame:
     """Per group, the n_std-sigma confidence ellipse of the points (x, y).
 
-    Groups with fewer than two points have no ellipse: their centre, rho,
-    radii and scales are null, and groups without any point keep a row.
+    Groups with fewer than two points have no ellipse: their rho, radii and
+    scales are null. The centre is null only in groups without any point,
+    which keep a row.
     """
     keys = list(keys)
-    return moments(df, keys, x, y).select(*keys, *ellipse_columns(n_std, centre_from))
+    return moments(df, keys, x, y).select(*keys, *ellipse_columns(n_std))
 
 
 def outline_points(ellipses: DataFrame, keys, k: int = 100) -> DataFrame:
