@@ -191,8 +191,8 @@ def test_integers_written_with_a_fraction_still_load(spark):
     assert flags == [False, False, True, False, True]
 
 
-def test_null_safe_joins_equal_plain_joins(spark):
-    from touchline.operators.joins import full_outer, left_anti, left_join
+def test_full_outer_equals_plain_join(spark):
+    from touchline.operators.joins import full_outer
 
     left = spark.createDataFrame(
         [(1, "a"), (1, "b"), (2, "c"), (None, "d"), (None, "e"), (5, "f")], "k long, lv string"
@@ -204,9 +204,6 @@ def test_null_safe_joins_equal_plain_joins(spark):
         return sorted(map(tuple, df.collect()), key=str)
 
     assert rows(full_outer(left, right, "k", "rk")) == rows(left.join(right, left.k == right.rk, "full_outer"))
-    assert rows(left_anti(left, right, [("k", "rk")])) == rows(left.join(right, left.k == right.rk, "left_anti"))
-    keyed = right.withColumnRenamed("rk", "k")
-    assert rows(left_join(left, keyed, ["k"])) == rows(left.join(keyed, "k", "left"))
 
 
 def test_keyed_table_replay_changes_nothing(spark):

@@ -1,70 +1,18 @@
-"""Outer and anti joins that keep null keys out of the shuffle.
-
-A null key never matches, yet in a shuffled join every row with a null key
-lands in the same partition, one task. When a large share of a side has a
-null key (a third of all appearances, say), that task holds all of it.
-These helpers send null-key rows around the join and add them back with
-the other side's columns null, which is what the join would have given.
-"""
+"""A full outer join that adaptive execution can broadcast or split."""
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _null_padded(rows: DataFrame, missing: DataFrame, keep: list[str]) -> DataFrame:
-    fields = {f.name: f.dataType for f in missing.schema.fields}
-    return rows.select(*[F.col(f"`{c}`") for c in rows.columns],
-                       *[F.lit(None).cast(fields[c]).alias(c) for c in keep])
-
-
-def _any_null(keys: list[str]) -> Column:
-    return reduce(lambda a, b: a | b, [F.col(f"`{k}`").isNull() for k in keys])
-
-
-def left_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """`left.join(right, keys, "left")` with null-key left rows kept out of the shuffle."""
-    extra = [c for c in right.columns if c not in keys]
-    matched = left.where(~_any_null(keys)).join(right, keys, "left")
-    unmatched = _null_padded(left.where(_any_null(keys)), right, extra)
-    return matched.unionByName(unmatched.select(*matched.columns))
-
-
-def left_anti(left: DataFrame, right: DataFrame, condition_keys: list[tuple[str, str]]) -> DataFrame:
-    """Rows of `left` matching no row of `right` on the (left, right) key pairs.
-
-    Null-key rows match nothing and are returned without being shuffled.
-    """
-    left_keys = [a for a, _ in condition_keys]
-    cond = reduce(lambda a, b: a & b, [left[a] == right[b] for a, b in condition_keys])
-    kept = left.where(~_any_null(left_keys)).join(right, cond, "left_anti")
-    return kept.unionByName(left.where(_any_null(left_keys)))
-
-
 def full_outer(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """Full outer equi-join on one key pair, as an inner join plus two anti joins.
+    """Full outer equi-join on one key pair, as a left join plus an anti join.
 
     Spark can neither broadcast a side of a full outer join nor split a
-    skewed partition of one. Written as matched pairs, left rows matching
-    nothing and right rows matching nothing, each part is a join type that
-    adaptive execution can broadcast or split; rows with a null key bypass
-    the joins entirely. Shared subplans of the three parts reuse one
-    shuffle.
+    skewed partition of one; it can do both for these two joins.
     """
-    lk, rk = F.col(left_key), F.col(right_key)
-    left_keyed, right_keyed = left.where(lk.isNotNull()), right.where(rk.isNotNull())
-    matched = left_keyed.join(right_keyed, left_keyed[left_key] == right_keyed[right_key], "inner")
-    right_keys = right_keyed.select(rk.alias("_rk"))
-    left_keys = left_keyed.select(lk.alias("_lk"))
-    left_only = left_keyed.join(right_keys, left_keyed[left_key] == right_keys["_rk"], "left_anti")
-    right_only = right_keyed.join(left_keys, right_keyed[right_key] == left_keys["_lk"], "left_anti")
-    left_only = _null_padded(left_only.unionByName(left.where(lk.isNull())), right, right.columns)
-    left_fields = {f.name: f.dataType for f in left.schema.fields}
-    right_only = right_only.unionByName(right.where(rk.isNull())).select(
-        *[F.lit(None).cast(left_fields[c]).alias(c) for c in left.columns], *right.columns
-    )
-    cols = matched.columns
-    return matched.unionByName(left_only.select(*cols)).unionByName(right_only.select(*cols))
+    matched = left.join(right, left[left_key] == right[right_key], "left")
+    keys = left.select(F.col(left_key).alias("_left_key"))
+    alone = right.join(keys, right[right_key] == keys["_left_key"], "left_anti")
+    return matched.unionByName(alone, allowMissingColumns=True)

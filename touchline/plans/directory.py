@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import calendar_age
 from touchline.functions.names import normalised_name
-from touchline.operators.joins import full_outer, left_anti
+from touchline.operators.joins import full_outer
 from touchline.operators.topk import top_k
 from touchline.sources.csv_io import load_directory, read_market_values_csv, write_indexed_csv
 from touchline.sources.schemas import FD_PLAYERS
@@ -86,7 +86,7 @@ def unmatched_market_values(mv_values: DataFrame, fd_players: DataFrame) -> Data
     An anti join keeps rows with a null name, which match nothing.
     """
     names = fd_players.select(F.col("name").alias("_fd_name")).where(F.col("_fd_name").isNotNull())
-    return left_anti(mv_values, names, [("player", "_fd_name")]).select("player", "market_value")
+    return mv_values.join(names, mv_values["player"] == names["_fd_name"], "left_anti").select("player", "market_value")
 
 
 def namesake_report(fd_players: DataFrame, tm_players: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import ratio
-from touchline.operators.joins import left_join
 from touchline.operators.topk import top_k
 from touchline.sources.tables import read_table, read_tables
 
@@ -129,7 +128,7 @@ def orphan_appearances(appearances: DataFrame, games: DataFrame, players: DataFr
     known_games = games.select("game_id", F.lit(True).alias("_g"))
     known_players = players.select("player_id", F.lit(True).alias("_p"))
     rows = appearances.select("appearance_id", "game_id", "player_id", "date")
-    flagged = left_join(left_join(rows, known_games, ["game_id"]), known_players, ["player_id"])
+    flagged = rows.join(known_games, "game_id", "left").join(known_players, "player_id", "left")
     reason = (
         F.when(F.col("game_id").isNull(), F.lit("null_game"))
         .when(F.col("_g").isNull(), F.lit("unknown_game"))

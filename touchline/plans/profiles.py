@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import LINK_BASE, NO_DATA, PROFILE_PREFIX, SEARCH_PREFIX, search_url
 from touchline.functions.html import PROFILE_LABELS, profile, search_first_link
-from touchline.operators.joins import left_join
 from touchline.sources.tables import checkpointed, read_table, read_tables
 
 PROFILE_FIELDS = ["photo", "full_name", "birth_date", "birthplace", "birth_country", "height", "weight", "position"]
@@ -138,7 +137,7 @@ def player_profiles(players: DataFrame, pages: DataFrame) -> DataFrame:
     profiles = bodies(linked).select(
         F.col("url").alias("profile_url"), profile(F.col("html")).alias("p")
     ).select("profile_url", *field_columns())
-    joined = left_join(wanted.join(links, "search_url", "left"), profiles, ["profile_url"])
+    joined = wanted.join(links, "search_url", "left").join(profiles, "profile_url", "left")
     return joined.select(
         "playerID", "search_url", "profile_url",
         *[F.coalesce(F.col(f), F.lit(NO_DATA)).alias(f) for f in PROFILE_FIELDS],
