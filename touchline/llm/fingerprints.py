@@ -19,15 +19,18 @@ BINS = 128
 _BIN_BITS = 7
 SHINGLE_WORDS = 5
 
+#: Donors looked at one by one before all of them.
+_FIRST_DONORS = 6
+
 #: Chance that two different values agree in their four low bits.
 _BY_CHANCE = 1 / 16
 
 
-def _donors(number: Column) -> Column:
-    """All bins in a fixed random order, another for each bin."""
+def _donors() -> Column:
+    """All bins in a fixed random order, another for each bin, in one array."""
     order = random.Random(7)
     every = ",".join(str(k) for _ in range(BINS) for k in order.sample(range(BINS), BINS))
-    return F.slice(F.split(F.lit(every), ",").cast("array<int>"), number * BINS + 1, BINS)
+    return F.split(F.lit(every), ",").cast("array<int>")
 
 
 def fingerprint(text: Column) -> Column:
@@ -44,18 +47,28 @@ def fingerprint(text: Column) -> Column:
         return F.sort_array(F.transform(F.sequence(F.lit(0), last), lambda k: F.xxhash64(*[F.get(words, k + n) for n in range(SHINGLE_WORDS)])))
 
     def smallest(ordered: Column) -> Column:
-        return F.filter(ordered, lambda value, k: (k == 0) | (bin_of(value) != bin_of(F.get(ordered, k - 1))))
+        new_bin = lambda value, k: F.shiftrightunsigned(value.bitwiseXOR(F.get(ordered, k - 1)), 64 - _BIN_BITS) != 0
+        return F.filter(ordered, lambda value, k: (k == 0) | new_bin(value, k))
 
     def digits(values: Column) -> Column:
-        def filled(bins: Column) -> Column:
-            def value(number: Column) -> Column:
-                own = F.array_position(bins, number)
-                donor = F.filter(_donors(number), lambda other: F.array_contains(bins, other))[0]
-                return F.get(values, F.when(own > 0, own).otherwise(F.array_position(bins, donor)).cast("int") - 1)
+        every = F.sequence(F.lit(0), F.lit(BINS - 1))
+
+        def in_bins(bins: Column) -> Column:
+            def mark(number: Column) -> Column:
+                return F.lower(F.hex(F.get(values, F.array_position(bins, number).cast("int") - 1).bitwiseAND(F.lit(15))))
+
+            return F.transform(every, mark)
+
+        def filled(own: Column) -> Column:
+            def mark(number: Column) -> Column:
+                donor = lambda k: F.get(own, F.get(_donors(), number * BINS + k))
+                # Most empty bins find a full one soon; only the others go through all.
+                rest = F.filter(F.transform(F.slice(_donors(), number * BINS + 1, BINS), lambda k: F.get(own, k)), lambda found: found.isNotNull())
+                return F.coalesce(F.get(own, number), *[donor(k) for k in range(_FIRST_DONORS)], F.get(rest, F.lit(0)))
 
-            return F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda number: F.lower(F.hex(value(number).bitwiseAND(F.lit(15)))))
+            return F.transform(every, mark)
 
-        return F.array_join(let(F.transform(values, bin_of), filled), "")
+        return F.array_join(let(let(F.transform(values, bin_of), in_bins), filled), "")
 
     bare = F.btrim(text, F.lit(" \t\n\v\f\r"))
     found = let(bare, lambda own: F.when(own == "", "").otherwise(let(let(let(F.split(own, r"[\x20\x09-\x0D]+"), hashes), smallest), digits)))
