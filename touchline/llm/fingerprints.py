@@ -70,9 +70,8 @@ def fingerprint(text: Column) -> Column:
 
         return F.array_join(let(let(F.transform(values, bin_of), in_bins), filled), "")
 
-    bare = F.btrim(text, F.lit(" \t\n\v\f\r"))
-    found = let(bare, lambda own: F.when(own == "", "").otherwise(let(let(let(F.split(own, r"[\x20\x09-\x0D]+"), hashes), smallest), digits)))
-    return F.coalesce(found, F.lit(""))
+    bare = F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\v\f\r"))
+    return let(bare, lambda own: F.when(own == "", "").otherwise(let(let(let(F.split(own, r"[\x20\x09-\x0D]+"), hashes), smallest), digits)))
 
 
 def likeness(one: Column, other: Column) -> Column:
