@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.spans import in_order, let, matches, overlaps, replaced, written
+from touchline.llm.tables import stored
 
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{14,}+"
@@ -23,6 +24,11 @@ HEX = r"(?<![0-9a-f])[0-9a-f]{16,}+"
 #: Strings that the character models judge.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+"
 
+#: Whole strings of those characters, the plain words among them, which are shorter than any candidate, and long names.
+_STRING = r"[A-Za-z0-9+/_=-]{3,}+"
+_PLAIN = r"^[A-Za-z]?[a-z]{2,14}$"
+_NAME = r"[A-Za-z][A-Za-z0-9_-]{11,}+"
+
 #: Log-likelihood ratio (natural) from which a string counts as random: odds of a million to one.
 MARGIN = 14.0
 
@@ -35,15 +41,41 @@ def _codes(text: Column) -> Column:
 
 
 def labelled_samples(docs: DataFrame) -> DataFrame:
-    """Training strings from a corpus: `value` and `random`.
+    """Training strings from a corpus, each once however often it occurs: `value` and `random`.
 
     Random strings are digests of every document's text in base 64 and in
-    hexadecimal; ordinary ones are the corpus's own long words and names.
+    hexadecimal. Ordinary ones are names built from the corpus's plain words,
+    which are too short to be secrets themselves, and the corpus's own long
+    words and names. Of these, known forms are left out and so is what a
+    first model of digests and built names finds random, so that no secret
+    teaches the models that its characters are usual.
     """
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    random = docs.select(F.explode(F.array(F.base64(F.unhex(digest)), digest)).alias("value"), F.lit(True).alias("random"))
-    names = F.regexp_extract_all(F.col("text"), F.lit(r"[A-Za-z][A-Za-z0-9_-]{11,}+"), F.lit(0))
-    return random.union(docs.select(F.explode(names).alias("value"), F.lit(False).alias("random")))
+    random = docs.select(digest.alias("digest")).distinct()
+    random = random.select(F.explode(F.array(F.base64(F.unhex("digest")), F.col("digest"))).alias("value"), F.lit(True).alias("random"))
+    rest = F.regexp_replace("text", f"{ACCESS_KEY}|{HEX}|{ASSIGNMENT}", " ")
+    strings = docs.select(F.explode(F.regexp_extract_all(rest, F.lit(_STRING), F.lit(0))).alias("string")).distinct()
+    strings = stored(strings, "strings")
+
+    words = strings.where(F.rlike("string", F.lit(_PLAIN))).select(F.lower("string").alias("word")).distinct()
+    built = words.select(_name_of(F.col("word")).alias("value"), F.lit(False).alias("random"))
+    known = stored(random.union(built), "samples")
+    first = character_model(known)
+    names = strings.select(F.explode(F.regexp_extract_all("string", F.lit(_NAME), F.lit(0))).alias("value")).distinct()
+    return known.union(names.where(randomness(F.col("value"), first) < 0).select("value", F.lit(False).alias("random")))
+
+
+def _name_of(word: Column) -> Column:
+    """A lower-case word as names are written, each in one way: `wordWord`, `word_word`, `word-word`, `WORD_WORD` or with a number."""
+    upper, number = F.upper(word), F.pmod(F.xxhash64(word), F.lit(10_000))
+    way = F.pmod(F.xxhash64(word, F.lit("way")), F.lit(5))
+    return (
+        F.when(way == 0, F.concat(word, F.initcap(word)))
+        .when(way == 1, F.concat(word, F.lit("_"), word))
+        .when(way == 2, F.concat(word, F.lit("-"), word))
+        .when(way == 3, F.concat(upper, F.lit("_"), upper))
+        .otherwise(F.concat(word, number.cast("string")))
+    )
 
 
 def character_model(samples: DataFrame) -> Column:
