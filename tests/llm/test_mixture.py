@@ -64,6 +64,17 @@ def test_mix_keeps_its_limits(spark):
     assert sorted(map(key, again.collect())) == sorted(map(key, rows))
 
 
+def test_many_small_sources_get_their_share(spark):
+    rng = random.Random(2)
+    rows = [(k, f"host{k:03}", "word " * rng.randrange(5, 90)) for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mixed = mixture.mix_sources(docs, mixture.cycling_weights(docs)).select("mix", mixture.words_taken(F.col("mix")).alias("taken")).collect()
+    assert len(mixed) == 400
+    for r in mixed:
+        assert abs(r.taken - r.mix.target) <= max(1, 0.02 * r.mix.target)
+    assert abs(sum(r.taken for r in mixed) - sum(r.mix["size"] for r in mixed)) <= 1
+
+
 def test_empty_tables(spark):
     docs = documents(spark)
     assert mixture.mix_sources(docs.limit(0), mixture.cycling_weights(docs)).count() == 0

@@ -1,12 +1,13 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
-A mix is made of blocks of equally many words. Each source is dealt over
-shards of bounded size by a hash of its documents, and the blocks of the mix
-are apportioned to the shards by highest quotients: a shard with target v that
-holds q blocks has the claim v / (q + 1/2) to the next one. That is the same
-as rounding v / d for a common divisor d, which a few aggregations find. A
-shard's quota then takes all its blocks as often as it fits and a seeded
-choice of blocks once more.
+Each source is dealt over shards of bounded size by a hash of its documents,
+and the words of the mix are apportioned to the shards by highest quotients: a
+shard with target v that holds q words has the claim v / (q + 1/2) to the next
+one. That is the same as rounding v / d for a common divisor d, which a few
+aggregations find. A shard's quota then takes all its words as often as it
+fits, and what is left of it from a seeded choice of blocks once more, the
+last of them in part, so that sources of a few words get their share as
+exactly as large ones.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from touchline.llm.spans import let
 from touchline.llm.tables import stored
 from touchline.operators.ordinals import with_ordinal
 
-#: Words in a block of the mix.
+#: Words that are chosen together.
 BLOCK_WORDS = 128
 
 #: Documents of a source that are laid out in one row of blocks.
@@ -61,24 +62,24 @@ def capped_targets(sources: DataFrame) -> DataFrame:
     return sources.withColumn("target", F.least(limit.cast("double"), level * F.col("weight")))
 
 
-def apportioned(shards: DataFrame, blocks: int) -> DataFrame:
-    """`shards` with `quota`: `blocks` dealt out by highest quotients of `target`, ties by source and shard."""
+def apportioned(shards: DataFrame, words: int) -> DataFrame:
+    """`shards` with `quota`: `words` dealt out by highest quotients of `target`, ties by source and shard."""
     n, total = shards.agg(F.count(F.lit(1)), F.sum("target")).first()
-    if not total or not blocks:
+    if not total or not words:
         return shards.withColumn("quota", F.lit(0).cast("bigint"))
     seats = lambda divisor: F.floor(F.col("target") / divisor + 0.5)
-    low, high = total / (blocks + n / 2 + 1), 2 * total + 1  # seats(low) >= blocks >= seats(high) = 0
+    low, high = total / (words + n / 2 + 1), 2 * total + 1  # seats(low) >= words >= seats(high) = 0
     given = 0
-    while given < blocks and high / low > 1 + 1e-12:
+    while given < words and high / low > 1 + 1e-12:
         steps = [low * (high / low) ** (k / _GRID) for k in range(_GRID + 1)]
         sums = shards.agg(*[F.sum(seats(d)).alias(f"s{k}") for k, d in enumerate(steps)]).first()
-        at = next((k for k in range(1, _GRID + 1) if sums[k] <= blocks), _GRID)
+        at = next((k for k in range(1, _GRID + 1) if sums[k] <= words), _GRID)
         low, high, given = steps[at - 1], steps[at], sums[at]
     dealt = shards.withColumn("quota", seats(high))
-    if given == blocks:
+    if given == words:
         return dealt
     claim = (F.col("target") / (F.col("quota") + 0.5)).desc()
-    last = dealt.orderBy(claim, "source", "shard").limit(int(blocks - given)).select(F.col("source").alias("_source"), F.col("shard").alias("_shard"))
+    last = dealt.orderBy(claim, "source", "shard").limit(int(words - given)).select(F.col("source").alias("_source"), F.col("shard").alias("_shard"))
     same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("shard") == F.col("_shard"))
     more = F.when(F.col("_shard").isNotNull(), 1).otherwise(0)
     return dealt.join(last, same, "left").withColumn("quota", F.col("quota") + more).drop("_source", "_shard")
@@ -115,11 +116,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame, seed: int = 0, block_words:
     share = F.when(F.col("size") > 0, F.col("_of.target") * F.col("size") / F.col("_of.source_size")).otherwise(0.0)
     shards = stored(shards.select("source", "shard", "size", share.alias("target")), "shards")
     total = sources.agg(F.sum("target")).first()[0] or 0
-    blocks = F.ceil(F.col("size") / block_words)
-    quotas = apportioned(shards, round(total / block_words)).select(
+    quotas = apportioned(shards, round(total)).select(
         F.col("source").alias("_source"),
         F.col("shard").alias("_shard"),
-        F.struct(blocks.alias("blocks"), F.least("quota", MOST_COPIES * blocks).alias("quota")).alias("_quota"),
+        F.struct("size", F.least("quota", MOST_COPIES * F.col("size")).alias("quota")).alias("_quota"),
     )
 
     placed = sized.join(lookup, same).drop("_source").withColumn("_at", F.pmod("mix.identity", "_of.shards"))
@@ -131,20 +131,34 @@ def mix_sources(docs: DataFrame, weights: DataFrame, seed: int = 0, block_words:
 
 
 def _pieces(seed: int, block_words: int) -> Column:
-    """The parts of a document that lie in chosen blocks of its shard."""
-    start, size, blocks, quota = F.col("_start"), F.col("mix.size"), F.col("_quota.blocks"), F.col("_quota.quota")
+    """The parts of a document that its shard's quota takes.
+
+    The words left over after whole copies come from the blocks in a scattered
+    order, each from its first word on. Only the shard's last block may be
+    short, so the words before a block in that order follow from its rank.
+    """
+    start, size, whole, quota = F.col("_start"), F.col("mix.size"), F.col("_quota.size"), F.col("_quota.quota")
+    blocks = F.ceil(whole / block_words)
     offset = F.pmod(F.xxhash64(F.lit(seed), "source", "_at"), blocks)
+    rank = lambda block: F.pmod(block * F.lit(_STRIDE) + offset, blocks)
+    copies, left = F.floor(quota / whole), F.pmod(quota, whole)
+    missing = blocks * block_words - whole
 
-    def piece(block: Column) -> Column:
-        extra = F.pmod(block * F.lit(_STRIDE) + offset, blocks) < F.pmod(quota, blocks)
+    def part(first: Column, last: Column, taken: Column) -> Column:
         return F.struct(
-            F.greatest(block * block_words - start, F.lit(0)).cast("bigint").alias("start"),
-            F.least((block + 1) * block_words - start, size).cast("bigint").alias("end"),
-            (F.floor(quota / blocks) + extra.cast("bigint")).alias("copies"),
+            F.greatest(first - start, F.lit(0)).cast("bigint").alias("start"),
+            F.least(last - start, size).cast("bigint").alias("end"),
+            taken.cast("bigint").alias("copies"),
         )
 
+    def parts(block: Column) -> Column:
+        before = rank(block) * block_words - F.when(rank(blocks - 1) < rank(block), missing).otherwise(0)
+        first, last = block * block_words, F.least((block + 1) * block_words, whole)
+        cut = first + F.greatest(F.least(left - before, last - first), F.lit(0))
+        return F.array(part(first, cut, copies + 1), part(cut, last, copies))
+
     touched = F.sequence(F.floor(start / block_words), F.floor((start + size - 1) / block_words))
-    pieces = F.filter(F.transform(touched, piece), lambda x: x["copies"] > 0)
+    pieces = F.filter(F.flatten(F.transform(touched, parts)), lambda x: (x["copies"] > 0) & (x["start"] < x["end"]))
     return F.when(size > 0, pieces).otherwise(F.array().cast("array<struct<start:bigint,end:bigint,copies:bigint>>"))
 
 
