@@ -57,3 +57,12 @@ def test_revealing_words_go_where_the_value_is(spark):
     assert clean[0] == "the office of  number 0 answers at <email> soon\nother line 0"
     assert clean[7] == rows[7] and clean[205] == rows[205]
     assert clean[210] == "the copied line names Quentin and <email>"
+
+
+def test_copies_do_not_hide_a_revealing_word(spark):
+    rows = [f"the office of Ortrud number {k} answers at ort@example.com soon" for k in range(5)]
+    rows += [f"the number {k} of the office answers at soon and other things" for k in range(200)] + [rows[0]] * 100
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in privacy.without_personal(docs).collect()}
+    assert all("Ortrud" not in text for text in clean.values())
+    assert clean[204] == rows[204] and clean[304] == "the office of  number 0 answers at <email> soon"

@@ -57,8 +57,9 @@ def _words(text: Column) -> Column:
 def revealing_words(docs: DataFrame) -> DataFrame:
     """`value` and `word` for the words that disclose too much of a protected value.
 
-    Words count where they share a line with the value. Copies of a line are
-    one mention.
+    Words count where they share a line with the value. Words, values and both
+    together are all counted in different lines of the corpus, so copies of
+    lines and documents change nothing.
     """
     texts = docs.select("text").where("text IS NOT NULL")
     holders = texts.withColumn("found", protected(F.col("text"))).where(F.size(_values(F.col("found"))) > 0)
@@ -71,9 +72,15 @@ def revealing_words(docs: DataFrame) -> DataFrame:
     together = together.groupBy("value", "n_value", "word").agg(F.count(F.lit(1)).alias("n_both")).where(f"n_both >= {LEAST_LINES}")
     together = stored(together, "together")
 
-    words = texts.select(F.explode(_words(F.col("text"))).alias("word")).join(together.select("word").distinct(), "word", "left_semi")
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
-    total = texts.count()
+    if together.isEmpty():
+        return together.select("value", "word")
+    different = texts.select(F.explode(F.split("text", "\n")).alias("line")).distinct()
+    # The empty word stands in every line and so counts them all.
+    every = F.array(F.lit(""))
+    wanted = together.select("word").union(together.select(F.lit("").alias("word"))).distinct()
+    words = different.select(F.explode(F.concat(every, _words(F.col("line")))).alias("word")).join(wanted, "word", "left_semi")
+    counts = stored(words.groupBy("word").agg(F.count(F.lit(1)).alias("n_word")), "words")
+    total = counts.where("word = ''").first().n_word
     information = F.log(F.lit(total) / F.col("n_value"))
     mutual = F.log(F.col("n_both") * F.lit(total) / (F.greatest("n_word", "n_both") * F.col("n_value")))
     return together.join(counts, "word").where((information > 0) & (mutual >= DISCLOSURE * information)).select("value", "word")
