@@ -3,12 +3,21 @@
 from __future__ import annotations
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
 from touchline.llm import chat
 
 
+def tokens(text):
+    return len(re.findall(r"\w+|[^\w\s]", text, re.ASCII))
+
+
+def chat_text(role, text):
+    return f"<|{role}|>" + text.replace("&", "&amp;").replace("<", "&lt;").replace("[", "&lsqb;") + "<|end|>"
+
+
 def test_round_trip_and_masks(spark):
     rng = random.Random(6)
     parts = ["<|end|>", "</s>", "[INST]", "&lt;", "&amp;lt;", "word", "\n", "é𝄞", "<|assistant|>", ""]
@@ -29,8 +38,14 @@ def test_round_trip_and_masks(spark):
         assert masked == [text.replace("&", "&amp;").replace("<", "&lt;").replace("[", "&lsqb;") for _, role, text in own if role == "assistant"]
         if own[0][1] == "system":
             assert all(w.formatted.startswith("<|system|>") for w in mine)
+        sizes = [tokens(chat_text(role, text)) for _, role, text in own]
+        system = own[0][1] == "system"
         before = 0
         for w in mine:
-            assert w.repeated >= min(chat.HISTORY, before)
+            needed = sizes[before] + (sizes[0] if system and before else 0)
+            assert tokens(w.formatted) <= max(100, needed)
+            if w.repeated < min(chat.HISTORY + system, before):
+                following = before - 1 - (w.repeated - system)
+                assert needed + sum(sizes[following:before]) > 100 or following <= 0
             before += len(w.new)
     assert chat.read_back(windows.where("conv_id IS NULL")).count() == 0

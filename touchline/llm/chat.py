@@ -1,10 +1,10 @@
 """Conversations as training windows of bounded length.
 
-Prefix sums of the turns' tokens cut a conversation into stretches of
-`BUDGET` tokens, and the turns that begin in one stretch are a window: turns
-are never cut. Every window starts with the conversation's system turn and
-repeats the last `HISTORY` turns before it. The loss mask covers the text of
-assistant turns where they are new, so no target is learned twice.
+A window takes turns as long as it has at most `BUDGET` tokens altogether,
+markers and repeated turns included; turns are never cut. Every window starts
+with the conversation's system turn and repeats the last `HISTORY` turns before
+it, or fewer where they leave no room for a new one. The loss mask covers the
+text of assistant turns where they are new, so no target is learned twice.
 
 A turn is written as `<|role|>text<|end|>`. Inside roles and texts `&`, `<` and
 `[`, with which control strings begin, are written as `&amp;`, `&lt;` and
@@ -13,13 +13,20 @@ A turn is written as `<|role|>text<|end|>`. Inside roles and texts `&`, `<` and
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.shipping import ship_to_workers
+
 BUDGET = 1024
 HISTORY = 2
 
 END = "<|end|>"
+
+#: What counts as a token.
+TOKEN = r"\w+|[^\w\s]"
+
 _ESCAPES = (("&", "&amp;"), ("<", "&lt;"), ("[", "&lsqb;"))
 
 
@@ -39,6 +46,43 @@ def _header(turn: Column) -> Column:
     return F.concat(F.lit("<|"), escaped(turn["role"]), F.lit("|>"))
 
 
+def _written(turn: Column) -> Column:
+    return F.concat(_header(turn), escaped(turn["text"]), F.lit(END))
+
+
+def _spans(tokens: list[int], system: int | None, budget: int) -> list[dict]:
+    """Which turns each window holds, by place from 1, and which of them it repeats.
+
+    `system` is the place of the system turn; windows after it hold it too,
+    and their spans leave room for it.
+    """
+    rows, window, at = [], 0, 0
+    system = len(tokens) if system is None else system - 1
+    while at < len(tokens):
+        room = budget - tokens[at] - (tokens[system] if system < at else 0)
+        first, end = at, at + 1
+        while first > max(0, at - HISTORY) and (first - 1 == system or tokens[first - 1] <= room):
+            first -= 1
+            room -= tokens[first] if first != system else 0
+        while end < len(tokens) and tokens[end] <= room:
+            room -= tokens[end]
+            end += 1
+        rows += [{"window": window, "at": k + 1, "again": k < at} for k in range(first, end)]
+        window, at = window + 1, end
+    return rows
+
+
+def _windows(tokens: Column, system: Column, budget: int) -> Column:
+    ship_to_workers()
+    kind = pa.list_(pa.struct([("window", pa.int64()), ("at", pa.int32()), ("again", pa.bool_())]))
+
+    def run(tokens: pa.Array, system: pa.Array) -> pa.Array:
+        return pa.array([_spans(own.as_py(), place.as_py(), budget) for own, place in zip(tokens, system)], type=kind)
+
+    run.__annotations__ = {"tokens": pa.Array, "system": pa.Array, "return": pa.Array}
+    return F.arrow_udf(run, "array<struct<window:bigint,at:int,again:boolean>>")(tokens, system)
+
+
 def training_windows(turns: DataFrame, budget: int = BUDGET) -> DataFrame:
     """`conv_id`, `window`, `formatted`, `repeated` and `loss` for every window.
 
@@ -47,21 +91,23 @@ def training_windows(turns: DataFrame, budget: int = BUDGET) -> DataFrame:
     `loss` lists the ranges of `formatted` (code points, end exclusive) under
     the loss mask. Turns are ordered by `turn`, nulls first, ties by role and
     text; repeated rows are turns of their own. A null role or text is empty,
-    and rows without a `conv_id` are one conversation. A turn longer than the
-    budget has a window that is as long as it needs to be.
+    and rows without a `conv_id` are one conversation. A turn that exceeds the
+    budget, alone or with the system turn, has a window that is as long as
+    these two need.
     """
     text, role = F.coalesce("text", F.lit("")).alias("text"), F.coalesce("role", F.lit("")).alias("role")
     turns = turns.select("conv_id", "turn", role, text)
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    before = F.coalesce(F.sum(F.regexp_count("text", F.lit(r"\w+|[^\w\s]"))).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    placed = turns.select("*", F.row_number().over(order).alias("place"), F.floor(before / budget).alias("own"))
-    later = F.array(*[F.lead("own", k).over(order) for k in range(1, HISTORY + 1)])
     system = F.first(F.when(F.col("role") == "system", F.struct("place", "role", "text")), ignorenulls=True).over(order)
-    placed = placed.select("*", later.alias("later"), system.alias("system"))
+    placed = turns.select("*", F.row_number().over(order).alias("place"))
 
-    windows = F.array_distinct(F.filter(F.concat(F.array("own"), F.col("later")), lambda w: w.isNotNull()))
-    turn = F.struct("place", "role", "text", (F.col("window") > F.col("own")).alias("again"))
-    spread = placed.withColumn("window", F.explode(windows))
+    size = F.struct("place", F.regexp_count(_written(F.struct("role", "text")), F.lit(TOKEN)).alias("tokens"))
+    sizes = placed.groupBy(F.col("conv_id").alias("_conv")).agg(
+        F.array_sort(F.collect_list(size)).alias("sizes"), F.min(F.when(F.col("role") == "system", F.col("place"))).alias("system")
+    )
+    held = sizes.select("_conv", F.inline(_windows(F.col("sizes.tokens"), F.col("system"), budget)))
+    turn = F.struct("place", "role", "text", "again")
+    spread = placed.select("*", system.alias("system")).join(held, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("place") == F.col("at")))
     grouped = spread.groupBy("conv_id", "window").agg(F.array_sort(F.collect_list(turn)).alias("turns"), F.min_by("system", "place").alias("system"))
     missing = F.col("system").isNotNull() & ~F.exists("turns", lambda t: t["place"] == F.col("system.place"))
     retained = F.array(F.struct("system.place", "system.role", "system.text", F.lit(True).alias("again")))
@@ -79,7 +125,7 @@ def training_windows(turns: DataFrame, budget: int = BUDGET) -> DataFrame:
     return grouped.select(
         "conv_id",
         "window",
-        F.array_join(F.transform("turns", lambda t: F.concat(_header(t), escaped(t["text"]), F.lit(END))), "").alias("formatted"),
+        F.array_join(F.transform("turns", _written), "").alias("formatted"),
         F.size(F.filter("turns", lambda t: t["again"])).alias("repeated"),
         F.aggregate("turns", begin, step, lambda state: state["loss"]).alias("loss"),
     )
