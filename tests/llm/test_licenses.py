@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from touchline.llm.licenses import NOTICES, license_matches
+from touchline.llm.licenses import NOTICES, license_matches, license_templates
 
 
 def test_every_planted_notice_is_found(spark):
@@ -29,3 +29,23 @@ def test_every_planted_notice_is_found(spark):
             assert len(words) == m.end - m.start and m.contained >= 0.8
         if r.license is None:
             assert not named
+
+
+def test_texts_without_their_opening_and_edited_headers_are_found(spark):
+    rng = random.Random(5)
+    rows = []
+    for name, texts in license_templates().items():
+        for text in texts:
+            words = text.split()
+            if len(words) > 100:
+                edited = [rng.choice(["thing", "other"]) if k % 50 == 49 else word for k, word in enumerate(words)]
+                rows += [(name, " ".join(["some", "words"] * 30 + own[len(own) // 20 :] + ["more"] * 30)) for own in (words, edited)]
+    header = "# Frob is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {}General Public License as published by\n"
+    header += "# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version."
+    rows += [("gpl-2.0", header.format("", 2)), ("gpl-3.0", header.format("", 3)), ("lgpl-3.0", header.format("Lesser ", 3)), ("agpl-3.0", header.format("Affero ", 3))]
+    rows += [("gpl-2.0", "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991")]
+    docs = spark.createDataFrame(rows, "license string, text string")
+    found = docs.select("license", license_matches(F.col("text"))["license"].alias("found")).collect()
+    assert len(found) > 30
+    for r in found:
+        assert set(r.found) - {"all-rights-reserved"} == {r.license}, r
