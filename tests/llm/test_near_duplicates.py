@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from touchline.llm import near_duplicates
 from touchline.llm.components import connected_components
 from touchline.llm.near_duplicates import duplicate_groups, keep_one_each
 
@@ -80,3 +81,11 @@ def test_components_of_long_paths(spark):
     path = [(k, k + 1) for k in range(0, 40)] + [(100, 101), (101, 100), (7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(path, "a long, b long")).collect()}
     assert got == {**{k: 0 for k in range(41)}, 100: 100, 101: 100}
+
+
+def test_pairs_are_named_in_whatever_bucket_they_share(spark):
+    signature = bytes(near_duplicates.BINS)
+    members = [(1, 1, 3, signature), (2, 2, 3, signature)]
+    blocks = spark.createDataFrame([(members,)], "members array<struct<node:bigint,component:bigint,band:int,signature:binary>>")
+    pairs = blocks.select(near_duplicates._alike(F.col("members"), 0.8).alias("pairs")).first().pairs
+    assert [(p.one, p.other) for p in pairs] == [(1, 2)]

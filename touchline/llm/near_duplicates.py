@@ -116,7 +116,7 @@ def similarity(one: Column, other: Column, words: int) -> Column:
 def _alike(members: Column, least: float) -> Column:
     """Pairs of a block's members in different groups whose signatures agree in `least` of all bins.
 
-    A pair that shares several buckets is named in the first of them only.
+    A pair that shares several buckets is named in each of them.
     """
     ship_to_workers()
     kind = pa.list_(pa.struct([("one", pa.int64()), ("other", pa.int64())]))
@@ -126,15 +126,13 @@ def _alike(members: Column, least: float) -> Column:
         for block in blocks:
             rows = block.values
             node, group = (rows.field(c).to_numpy(zero_copy_only=False) for c in ("node", "component"))
-            band = rows.field("band")[0].as_py()
             bins = np.frombuffer(b"".join(rows.field("signature").to_pylist()), dtype=np.uint8).reshape(-1, BINS)
             pairs = []
             for k in range(len(node) - 1):
                 same = bins[k + 1 :] == bins[k]
                 for j in np.flatnonzero((same.mean(axis=1) >= least) & (group[k + 1 :] != group[k])):
-                    if same[j].reshape(BANDS, ROWS).all(axis=1).argmax() == band:
-                        low, high = sorted((int(node[k]), int(node[k + 1 + j])))
-                        pairs.append({"one": low, "other": high})
+                    low, high = sorted((int(node[k]), int(node[k + 1 + j])))
+                    pairs.append({"one": low, "other": high})
             out.append(pairs)
         return pa.array(out, type=kind)
 
@@ -188,7 +186,7 @@ def duplicate_groups(docs: DataFrame, words: int = 5, least: float = 0.8) -> Dat
     name = F.coalesce("first.doc_id", F.xxhash64("shingle_set"))
     nodes = stored(nodes.select(name.alias("node"), "shingle_set", "first.doc_id", "first.text_hash", "bands", "signature"), "nodes")
 
-    keys = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
+    keys = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = keys.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = stored(keys.join(shared, "bucket"), "members")
     weights = members.groupBy("node").agg(F.sum("size").alias("weight"))
@@ -216,16 +214,16 @@ def duplicate_groups(docs: DataFrame, words: int = 5, least: float = 0.8) -> Dat
 def _remaining_pairs(members: DataFrame, nodes: DataFrame, groups: DataFrame, least: float) -> DataFrame:
     """Similar pairs of different groups within a bucket, found in blocks of bounded size."""
     component = F.coalesce("component", "node").alias("component")
-    placed = members.join(groups, "node", "left").select("bucket", "band", "size", "node", component)
+    placed = members.join(groups, "node", "left").select("bucket", "size", "node", component)
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     met = (
         placed.join(mixed.select("bucket"), "bucket", "left_semi")
-        .select("bucket", "band", "node", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("with"))
+        .select("bucket", "node", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("with"))
         .join(nodes.select("node", "signature"), "node")
         .groupBy("bucket", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"))
-        .agg(F.collect_list(F.struct("node", "component", "band", "signature")).alias("members"))
+        .agg(F.collect_list(F.struct("node", "component", "signature")).alias("members"))
     )
     return met.select(F.explode(_alike(F.col("members"), least)).alias("pair")).select("pair.*").distinct()
 
