@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,9 +84,35 @@ def test_components_of_long_paths(spark):
     assert got == {**{k: 0 for k in range(41)}, 100: 100, 101: 100}
 
 
-def test_pairs_are_named_in_whatever_bucket_they_share(spark):
-    signature = bytes(near_duplicates.BINS)
-    members = [(1, 1, 3, signature), (2, 2, 3, signature)]
-    blocks = spark.createDataFrame([(members,)], "members array<struct<node:bigint,component:bigint,band:int,signature:binary>>")
-    pairs = blocks.select(near_duplicates._alike(F.col("members"), 0.8).alias("pairs")).first().pairs
-    assert [(p.one, p.other) for p in pairs] == [(1, 2)]
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 100])
+def test_close_groups_that_no_hub_joins(spark, monkeypatch, block):
+    """Chains of edits around one text, most of them too far from each other and from any one hub to be linked."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    rng = random.Random(8)
+    first = [f"w{k}" for k in range(60)]
+    rows = []
+    for k in range(120):
+        words = list(first)
+        for _ in range(1 + k % 3):
+            words[rng.randrange(60)] = f"new{rng.randrange(30)}"
+        rows.append((k, " ".join(words)))
+    got = {r.doc_id: r.component for r in duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    groups = brute_groups(rows, 5, 0.8)
+    assert [got[k] for k, _ in rows] == groups
+    assert len(set(groups)) > 2
+
+
+def test_links_join_groups_without_naming_all_pairs():
+    rng = np.random.default_rng(4)
+    sets = [np.unique(np.append(np.arange(40), rng.integers(40, 60, 6))) for _ in range(50)] + [np.arange(100, 140)]
+    starts = np.append(0, np.cumsum([len(s) for s in sets]))[:-1]
+    links = near_duplicates.joining_links(np.append(np.arange(50) // 2, 99), np.concatenate(sets), starts, 0.8)
+    assert len(links) == 24
+    assert near_duplicates.joining_links(np.zeros(51), np.concatenate(sets), starts, 0.8) == []
+
+
+def test_different_texts_under_one_id_and_text_ids(spark):
+    one, other = " ".join(f"a{k}" for k in range(30)), " ".join(f"b{k}" for k in range(30))
+    rows = [("x1", one), ("x1", other), ("x2", one + " end"), ("x3", other), ("x1", "")]
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    assert sorted(map(tuple, keep_one_each(docs).collect())) == sorted([("x1", one), ("x1", other), ("x1", "")])

@@ -10,9 +10,9 @@ Documents that share a band are candidates. Instead of all pairs, a bucket
 yields a star: every member is compared with the bucket's hub, the member
 that shares most buckets with others, which is usually the text the others
 were copied from. Links are confirmed on the full shingle sets. Where members
-of a bucket are still in different groups after that, the remaining pairs are
-compared by signature, in blocks of bounded size, and the similar ones are
-confirmed as well, so that no link depends on the choice of the hub.
+of a bucket are still in different groups after that, they are compared on
+their full sets, in blocks of bounded size that return only links which join
+two groups, so that no link depends on the choice of the hub.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ BINS = ROWS * BANDS
 #: How far an estimate from signatures may lie below the true similarity: 3.5 standard errors.
 TOLERANCE = 0.08
 
-#: Members of a bucket that are compared in one place.
-BLOCK = 1024
+#: Shingles of a bucket's members compared in one place, about; twice as many where two blocks meet.
+BLOCK = 1 << 21
 
 SKETCH = "struct<n_shingles:bigint,shingle_set:binary,bands:array<bigint>,signature:binary>"
 
@@ -113,11 +113,48 @@ def similarity(one: Column, other: Column, words: int) -> Column:
     return F.arrow_udf(run, "double")(one, other)
 
 
-def _alike(members: Column, least: float) -> Column:
-    """Pairs of a block's members in different groups whose signatures agree in `least` of all bins.
+def shingle_hashes(text: Column, words: int) -> Column:
+    """The distinct shingles of a whole text, as hashes."""
+    ship_to_workers()
+
+    def run(texts: pa.Array) -> pa.Array:
+        found = [shingles(hashed_words(texts.slice(k, 1)).hashes, words).view(np.int64) for k in range(len(texts))]
+        return pa.array(found, type=pa.list_(pa.int64()))
+
+    run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return F.arrow_udf(run, "array<bigint>")(text)
 
-    A pair that shares several buckets is named in each of them.
+
+def joining_links(groups: np.ndarray, hashes: np.ndarray, starts: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Links between members of different groups, fewer than there are groups, that join the same ones as all links.
+
+    The set of member `k` begins at `starts[k]` in `hashes` and ends where the next one begins. Each member that has
+    been reached is compared with all of those that have not, on the full sets.
     """
+    distinct, places = np.unique(hashes, return_inverse=True)
+    sizes = np.diff(np.append(starts, len(hashes)))
+    links, waiting, reached, within = [], [], np.zeros(len(groups), dtype=bool), np.zeros(len(distinct), dtype=bool)
+    while not reached.all():
+        if not waiting:
+            found = groups == groups[reached.argmin()]
+            waiting, reached = np.flatnonzero(found).tolist(), reached | found
+            continue
+        one = waiting.pop()
+        own = places[starts[one] : starts[one] + sizes[one]]
+        within[own] = True
+        common = np.add.reduceat(within[places], starts, dtype=np.int64)
+        within[own] = False
+        near = np.flatnonzero(~reached & (common >= (least - 1e-12) * (sizes + sizes[one] - common)))
+        if len(near):
+            new, first = np.unique(groups[near], return_index=True)
+            links += [(one, int(other)) for other in near[first]]
+            found = np.isin(groups, new)
+            waiting, reached = waiting + np.flatnonzero(found).tolist(), reached | found
+    return links
+
+
+def _joined(members: Column, least: float) -> Column:
+    """The links that join the groups of a block's members."""
     ship_to_workers()
     kind = pa.list_(pa.struct([("one", pa.int64()), ("other", pa.int64())]))
 
@@ -125,15 +162,10 @@ def _alike(members: Column, least: float) -> Column:
         out = []
         for block in blocks:
             rows = block.values
-            node, group = (rows.field(c).to_numpy(zero_copy_only=False) for c in ("node", "component"))
-            bins = np.frombuffer(b"".join(rows.field("signature").to_pylist()), dtype=np.uint8).reshape(-1, BINS)
-            pairs = []
-            for k in range(len(node) - 1):
-                same = bins[k + 1 :] == bins[k]
-                for j in np.flatnonzero((same.mean(axis=1) >= least) & (group[k + 1 :] != group[k])):
-                    low, high = sorted((int(node[k]), int(node[k + 1 + j])))
-                    pairs.append({"one": low, "other": high})
-            out.append(pairs)
+            node, group = (rows.field(c).to_numpy() for c in ("node", "component"))
+            sets = rows.field("shingles")
+            starts = sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py()
+            out.append([{"one": node[a], "other": node[b]} for a, b in joining_links(group, sets.flatten().to_numpy(), starts, least)])
         return pa.array(out, type=kind)
 
     run.__annotations__ = {"blocks": pa.Array, "return": pa.Array}
@@ -162,85 +194,94 @@ def _estimated(pairs: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
     return both.where(F.arrow_udf(run, "double")("bins_one", "bins_other") >= least).select("one", "other")
 
 
-def duplicate_groups(docs: DataFrame, words: int = 5, least: float = 0.8) -> DataFrame:
-    """The group of near-duplicates that each document belongs to.
-
-    `docs` has `doc_id` and `text`; other columns are ignored. One row comes
-    back per input row: `doc_id`, `text_hash` (of the text, to tell rows that
-    share an id apart), `n_shingles` and `component`, an id that all
-    documents connected by links of similarity `least` or more share. Words
-    are `[^\\x20\\x09-\\x0D]+` with A-Z read as a-z; a text with fewer than
-    `words` words is one shingle. A null or blank text has no shingles, is
-    linked with nothing and has a null `component`. A document without an id
-    takes part like any other. An empty table gives an empty result.
-    """
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), sketch(F.col("text"), words).alias("s"))
+def _grouped(docs: DataFrame, words: int, least: float) -> DataFrame:
+    """`doc_id`, `text_hash`, `n_shingles` and the number of its group for every row; null without shingles."""
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), sketch(F.col("text"), words).alias("s"))
     rows = stored(rows.select("doc_id", "text_hash", "s.*"), "sketches")
 
-    # Equal sets are one node, named by its smallest document.
+    # Equal sets are one node. Storing the nodes fixes their numbers.
     nodes = rows.where("n_shingles > 0").groupBy("shingle_set").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first"),
+        F.min(F.struct("doc_id", "text_hash")).alias("first"),
+        F.any_value("n_shingles").alias("n_shingles"),
         F.any_value("bands").alias("bands"),
         F.any_value("signature").alias("signature"),
     )
-    name = F.coalesce("first.doc_id", F.xxhash64("shingle_set"))
-    nodes = stored(nodes.select(name.alias("node"), "shingle_set", "first.doc_id", "first.text_hash", "bands", "signature"), "nodes")
+    nodes = stored(nodes.select(F.monotonically_increasing_id().alias("node"), "shingle_set", "first.*", "n_shingles", "bands", "signature"), "nodes")
 
-    keys = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = keys.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = stored(keys.join(shared, "bucket"), "members")
+    keys = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
+    shared = keys.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.sum("n_shingles").alias("total")).where("size > 1")
+    members = stored(keys.select("node", "bucket").join(shared, "bucket"), "members")
     weights = members.groupBy("node").agg(F.sum("size").alias("weight"))
     hubs = members.join(weights, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("hub"))
     star = members.join(hubs, "bucket").select(F.least("node", "hub.node").alias("one"), F.greatest("node", "hub.node").alias("other"))
-    star = stored(_estimated(star.where("one < other").distinct(), nodes, least - TOLERANCE), "star")
+    star = _estimated(star.where("one < other").distinct(), nodes, least - TOLERANCE)
 
     wanted = nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "doc_id", "text_hash")
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), F.xxhash64("text").alias("hash"), "text")
+    texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"), "text")
     texts = wanted.join(texts, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
     texts = stored(texts.select("node", "text").dropDuplicates(["node"]), "texts")
 
     links = stored(_confirmed(star, texts, words, least), "links")
     groups = connected_components(links)
-    rest = _remaining_pairs(members, nodes, groups, least - TOLERANCE).join(star, ["one", "other"], "left_anti")
-    more = stored(_confirmed(rest, texts, words, least), "links")
+    more = stored(_remaining_links(members, texts, groups, words, least), "links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 
-    component = F.coalesce("component", "node").alias("component")
-    named = nodes.select("node", "shingle_set").join(groups, "node", "left").select("shingle_set", component)
+    named = nodes.select("node", "shingle_set").join(groups, "node", "left").select("shingle_set", F.coalesce("component", "node").alias("group"))
     return rows.select("doc_id", "text_hash", "n_shingles", "shingle_set").join(named, "shingle_set", "left").drop("shingle_set")
 
 
-def _remaining_pairs(members: DataFrame, nodes: DataFrame, groups: DataFrame, least: float) -> DataFrame:
-    """Similar pairs of different groups within a bucket, found in blocks of bounded size."""
+def _remaining_links(members: DataFrame, texts: DataFrame, groups: DataFrame, words: int, least: float) -> DataFrame:
+    """Links that join different groups within a bucket, found on the full sets in blocks of bounded size."""
     component = F.coalesce("component", "node").alias("component")
-    placed = members.join(groups, "node", "left").select("bucket", "size", "node", component)
+    placed = members.join(groups, "node", "left").select("bucket", "total", "node", component)
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    placed = stored(placed.join(mixed.select("bucket"), "bucket", "left_semi"), "mixed")
+    sets = texts.join(placed.select("node").distinct(), "node", "left_semi").select("node", shingle_hashes(F.col("text"), words).alias("shingles"))
+    blocks = F.ceil(F.col("total") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     met = (
-        placed.join(mixed.select("bucket"), "bucket", "left_semi")
-        .select("bucket", "node", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("with"))
-        .join(nodes.select("node", "signature"), "node")
+        placed.select("bucket", "node", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("with"))
+        .join(stored(sets, "sets"), "node")
         .groupBy("bucket", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"))
-        .agg(F.collect_list(F.struct("node", "component", "signature")).alias("members"))
+        .agg(F.collect_list(F.struct("node", "component", "shingles")).alias("members"))
     )
-    return met.select(F.explode(_alike(F.col("members"), least)).alias("pair")).select("pair.*").distinct()
+    return met.select(F.explode(_joined(F.col("members"), least)).alias("link")).select("link.*").distinct()
+
+
+def duplicate_groups(docs: DataFrame, words: int = 5, least: float = 0.8) -> DataFrame:
+    """The group of near-duplicates that each document belongs to.
+
+    `docs` has `doc_id`, of any type with an order, and `text`; other columns
+    are ignored. One row comes back per input row: `doc_id`, `text_hash` (of
+    the text, to tell rows that share an id apart), `n_shingles` and
+    `component`, the smallest id among all documents that it is connected to
+    by links of similarity `least` or more. Words are `[^\\x20\\x09-\\x0D]+`
+    with A-Z read as a-z; a text with fewer than `words` words is one shingle.
+    A null or blank text has no shingles, is linked with nothing and has a
+    null `component`. A document without an id takes part like any other; a
+    group of only such documents has no name. Different texts under one id are
+    documents of their own. An empty table gives an empty result.
+    """
+    groups = stored(_grouped(docs, words, least), "groups")
+    names = groups.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("component"))
+    return groups.join(names, "group", "left").select("doc_id", "text_hash", "n_shingles", "component")
 
 
 def keep_one_each(docs: DataFrame, words: int = 5, least: float = 0.8) -> DataFrame:
     """`docs` with one document of each group of near-duplicates, the one with the smallest id.
 
     Documents without words stay. Rows that repeat an id and a text are one
-    document. Among documents without an id the smallest text hash decides.
+    document, and different texts under one id are two. Among documents
+    without an id, or with the same one, the smallest text hash decides.
     """
-    groups = duplicate_groups(docs, words, least)
-    single = groups.where("component IS NULL").select("doc_id", "text_hash").distinct()
+    groups = _grouped(docs, words, least)
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
-    first = groups.where("component IS NOT NULL").groupBy("component").agg(F.min(order).alias("first"))
-    kept = first.select("first.doc_id", "first.text_hash").union(single).toDF("_id", "_hash")
+    # Documents without words are groups of their own.
+    alone = F.when(F.col("group").isNull(), F.struct("doc_id", "text_hash"))
+    kept = groups.groupBy("group", alone.alias("alone")).agg(F.min(order).alias("first")).select(F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash"))
     own = docs.withColumn("_text_hash", F.xxhash64("text"))
-    same = F.col("doc_id").cast("bigint").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash"))
     return own.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text_hash"]).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
@@ -250,12 +291,6 @@ def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     `component_id` is the smallest document id of the group and `kept` tells
     whether the document is that one.
     """
-    docs = spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
-    groups = stored(duplicate_groups(docs, words=3, least=0.85), "groups")
-    first = groups.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("first_id"))
-    return groups.join(first, "component", "left").select(
-        "doc_id",
-        "n_shingles",
-        F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("first_id")).alias("component_id"),
-        F.when(F.col("component").isNull(), True).otherwise(F.col("doc_id").eqNullSafe(F.col("first_id"))).alias("kept"),
-    )
+    groups = duplicate_groups(spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet"), words=3, least=0.85)
+    component = F.coalesce("component", "doc_id")
+    return groups.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
