@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 TABLES = [
     "fd_leagues", "fd_games", "fd_players", "fd_shots", "tm_players",
     "tm_games", "tm_appearances", "mv_values", "html_pages",
+    "fd_lineups", "tm_valuations",
 ]
 
 

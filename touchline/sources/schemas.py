@@ -23,6 +23,12 @@ FD_GAMES = T.StructType([
     T.StructField("awayGoals", T.IntegerType()),
 ])
 
+FD_LINEUPS = T.StructType([
+    T.StructField("gameID", T.LongType()),
+    T.StructField("playerID", T.LongType()),
+    T.StructField("teamID", T.LongType()),
+])
+
 FD_PLAYERS = T.StructType([
     T.StructField("playerID", T.LongType()),
     T.StructField("name", T.StringType()),
@@ -82,6 +88,12 @@ TM_APPEARANCES = T.StructType([
     T.StructField("red_cards", T.IntegerType()),
 ])
 
+TM_VALUATIONS = T.StructType([
+    T.StructField("player_id", T.LongType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("market_value_in_gbp", T.DoubleType()),
+])
+
 MV_VALUES = T.StructType([
     T.StructField("player", T.StringType()),
     T.StructField("market_value", T.StringType()),
@@ -106,6 +118,8 @@ SOURCES = {
     "tm_appearances": TM_APPEARANCES,
     "mv_values": MV_VALUES,
     "html_pages": HTML_PAGES,
+    "fd_lineups": FD_LINEUPS,
+    "tm_valuations": TM_VALUATIONS,
 }
 
 # Columns that identify a row of each source; a row without them is unusable.
@@ -119,6 +133,8 @@ SOURCE_IDS = {
     "tm_appearances": ["player_id"],
     "mv_values": ["player"],
     "html_pages": ["url"],
+    "fd_lineups": ["gameID", "playerID", "teamID"],
+    "tm_valuations": ["player_id", "date"],
 }
 
 # A stored shot-search result: the 0-based ordinal, then the search columns.
