@@ -9,7 +9,7 @@ computed separately for that reason and meet only as one row per player.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import ratio
@@ -139,6 +139,21 @@ def orphan_appearances(appearances: DataFrame, games: DataFrame, players: DataFr
     )
 
 
+def statistic_columns() -> list[Column]:
+    """The statistics of the feature table, from career totals, games and seasons."""
+    per_game = F.col("games")
+    return [
+        F.col("total_goals"),
+        ratio(F.col("total_goals"), per_game).alias("g/g"),
+        ratio(F.col("yellow_cards"), per_game).alias("y/g"),
+        ratio(F.col("red_cards"), per_game).alias("r/g"),
+        ratio(F.col("minutes_played"), per_game).alias("m/g"),
+        F.col("total_assists"),
+        ratio(F.col("total_assists"), per_game).alias("a/g"),
+        ratio(per_game, F.col("seasons")).alias("g/s"),
+    ]
+
+
 def player_features(players: DataFrame, appearances: DataFrame, games: DataFrame) -> DataFrame:
     """The 18-column feature table of the valuation model.
 
@@ -149,23 +164,8 @@ def player_features(players: DataFrame, appearances: DataFrame, games: DataFrame
     """
     totals = career_totals(appearances)
     seasons = distinct_seasons(appearances, games)
-    per_game = F.col("games")
-    return (
-        players.select(*ATTRIBUTES)
-        .join(totals, "player_id")
-        .join(seasons, "player_id")
-        .select(
-            *ATTRIBUTES,
-            "total_goals",
-            ratio(F.col("total_goals"), per_game).alias("g/g"),
-            ratio(F.col("yellow_cards"), per_game).alias("y/g"),
-            ratio(F.col("red_cards"), per_game).alias("r/g"),
-            ratio(F.col("minutes_played"), per_game).alias("m/g"),
-            "total_assists",
-            ratio(F.col("total_assists"), per_game).alias("a/g"),
-            ratio(per_game, F.col("seasons")).alias("g/s"),
-        )
-    )
+    joined = players.select(*ATTRIBUTES).join(totals, "player_id").join(seasons, "player_id")
+    return joined.select(*ATTRIBUTES, *statistic_columns())
 
 
 # --- jobs over a folder of source tables -------------------------------------------------
