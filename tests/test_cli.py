@@ -40,3 +40,9 @@ def test_valuation_fit_and_rescore_from_the_command_line(spark, sf):
     main(["fit-model", "--tables", sf, "--model", f"{out}/model"])
     main(["rescore", "--tables", sf, "--model", f"{out}/model", "--out", f"{out}/rescored"])
     assert spark.read.parquet(f"{out}/rescored").count() == scored.count()
+
+
+def test_sql_from_the_command_line(spark, sf):
+    out = tempfile.mkdtemp(prefix="touchline-cli-")
+    main(["sql", "--tables", sf, "--out", f"{out}/sql", "--query", "SELECT count(*) AS n FROM career_totals JOIN tm_players USING (player_id)"])
+    assert spark.read.parquet(f"{out}/sql").first().n > 0

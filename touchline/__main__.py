@@ -13,7 +13,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from touchline.plans import directory, profiles, quality, shots, spatial, valuation
+from touchline.plans import directory, histories, named_tables, profiles, quality, shots, spatial, valuation
 from touchline.sources.ingest import ingest_sources
 from touchline.sources.tables import read_table
 from touchline.streaming import jobs
@@ -52,6 +52,14 @@ def _profiles(spark, a):
     profiles.run_player_profiles(spark, a.tables).write.mode("overwrite").parquet(a.out)
 
 
+def _value_reports(spark, a):
+    histories.store_value_reports(spark, a.tables, a.out)
+
+
+def _sql(spark, a):
+    named_tables.query_tables(spark, a.tables, a.query).write.mode("overwrite").parquet(a.out)
+
+
 def _ingest(spark, a):
     raw = dict(item.split("=", 1) for item in a.raw)
     ingest_sources(spark, raw, a.out).write.mode("overwrite").parquet(f"{a.out}/_load_report")
@@ -78,7 +86,7 @@ def main(argv=None) -> None:
     batch = {
         "shot-search": _shot_search, "shot-map": _shot_map, "directory": _directory, "valuation": _valuation,
         "fit-model": _fit_model, "rescore": _rescore, "quality": _quality, "profiles": _profiles,
-        "ingest": _ingest,
+        "ingest": _ingest, "value-reports": _value_reports, "sql": _sql,
     }
     for name in batch:
         p = sub.add_parser(name)
@@ -91,6 +99,7 @@ def main(argv=None) -> None:
         p.add_argument("--as-of", default=None)
         p.add_argument("--seed", type=int, default=42)
         p.add_argument("--model", default=None)
+        p.add_argument("--query", default=named_tables.GOALS_BY_POSITION, help="SQL over the tables by name")
         p.add_argument("--raw", nargs="*", default=[], help="source=path of raw text files")
     for name in STREAMS:
         p = sub.add_parser(name)

@@ -1,6 +1,6 @@
-"""Ordinary least squares with an intercept, and its error statistics.
+"""Linear models with an intercept, and their error statistics.
 
-The fit is MLlib's `LinearRegression` with the normal-equation solver: one
+Least squares is MLlib's `LinearRegression` with the normal-equation solver: one
 distributed pass aggregates XᵀX and Xᵀy, and only that small matrix reaches
 the driver. Predictions are applied as a plain column expression
 (intercept + Σ coefficient × feature), so scoring runs in generated code,
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,6 +61,28 @@ def fit_least_squares(rows: DataFrame, features: list[str], label: str) -> Linea
     return LinearModel(tuple(features), tuple(float(c) for c in fitted.coefficients), float(fitted.intercept))
 
 
+def fit_logistic(rows: DataFrame, features: list[str], label: str) -> LinearModel:
+    """The log-odds of a true `label` that maximise the likelihood, no penalty.
+
+    `rows` must not be empty. Where no finite maximum exists, the last values
+    of a limited search come back, or infinite log-odds for a single outcome.
+    """
+    assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(
+        rows.select(*features, F.col(label).cast("double").alias("_label"))
+    )
+    lr = LogisticRegression(
+        featuresCol="_features", labelCol="_label", regParam=0.0, family="binomial", maxIter=200, tol=1e-10
+    )
+    fitted = lr.fit(assembled)
+    return LinearModel(tuple(features), tuple(float(c) for c in fitted.coefficients), float(fitted.intercept))
+
+
+def log_loss(chance: Column, happened: Column) -> Column:
+    """Mean of −ln of the chance given to what happened; chances of 0 and 1 count as one in 10¹⁵ less sure."""
+    sure = F.least(F.greatest(F.when(happened, chance).otherwise(1 - chance), F.lit(1e-15)), F.lit(1.0))
+    return F.avg(-F.log(sure))
+
+
 def fit_metrics(scored: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:
     """rows, rmse = sqrt(SSE / rows) and r2 = 1 − SSE / SST in one pass.
 

@@ -8,11 +8,14 @@ over recent matches and who creates chances for whom.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import is_goal
+from touchline.functions.columns import PITCH_LENGTH, PITCH_WIDTH, SHOT_RESULTS, is_goal, pitch_x, pitch_y, present, ratio
 from touchline.operators.ordinals import with_ordinal
+from touchline.operators.regression import fit_logistic, log_loss
 from touchline.sources.tables import read_table, read_tables
 
 
@@ -210,6 +213,62 @@ def shot_geometry(shots: DataFrame) -> DataFrame:
     )
 
 
+class GoalChances(NamedTuple):
+    """Shots with the chance that the model gives them, and the log loss of it and of the supplied xGoal."""
+
+    shots: DataFrame
+    losses: DataFrame
+
+
+def goal_probability(shots: DataFrame) -> GoalChances:
+    """Fit the chance of a goal from distance, offset from the middle and header, and score the same shots.
+
+    Shots count with a position and a listed result, penalties and own goals
+    aside. The chances of all shots add up to the number of goals.
+    """
+    listed = [r for r in SHOT_RESULTS if r != "OwnGoal"]
+    used = shots.where(
+        present(F.col("positionX")) & present(F.col("positionY")) & ~F.col("situation").eqNullSafe("Penalty") & F.col("shotResult").isin(listed)
+    )
+    offset = F.abs(pitch_y(F.col("positionY")) - PITCH_WIDTH / 2)
+    used = used.select(
+        "gameID", "shooterID", "minute",
+        F.hypot(pitch_x(F.col("positionX")) - PITCH_LENGTH, offset).alias("distance"),
+        offset.alias("offset"),
+        F.col("shotType").eqNullSafe("Head").cast("int").alias("header"),
+        is_goal().alias("goal"),
+        "xGoal",
+    )
+    if used.isEmpty():
+        scored = used.withColumn("probability", F.lit(None).cast("double"))
+    else:
+        odds = fit_logistic(used, ["distance", "offset", "header"], "goal").prediction()
+        scored = used.withColumn("probability", 1 / (1 + F.exp(-odds)))
+    rated = scored.where(present(F.col("xGoal")))
+    losses = rated.agg(*[log_loss(F.col(c), F.col("goal")).alias(f"{c}_log_loss") for c in ("probability", "xGoal")])
+    return GoalChances(scored, losses)
+
+
+def penalty_record(shots: DataFrame, games: DataFrame) -> DataFrame:
+    """Per shooter: penalties, goals from them and conversion, beside that of the leagues they were taken in.
+
+    The league average weighs each league's conversion by the shooter's
+    penalties there; penalties of unknown games count for the shooter alone.
+    """
+    counts = [F.sum("penalties").alias("penalties"), F.sum("scored").alias("scored")]
+    taken = shots.where(F.col("situation") == "Penalty").groupBy("shooterID", "gameID").agg(
+        F.count(F.lit(1)).alias("penalties"), F.count_if(is_goal()).alias("scored")
+    )
+    own = taken.join(games.select("gameID", "leagueID"), "gameID", "left").groupBy("shooterID", "leagueID").agg(*counts)
+    leagues = own.groupBy("leagueID").agg(*counts).select("leagueID", ratio(F.col("scored"), F.col("penalties")).alias("_usual"))
+    placed = own.join(leagues, "leagueID", "left")
+    known = F.sum(F.when(F.col("_usual").isNotNull(), F.col("penalties")))
+    average = ratio(F.sum(F.col("penalties") * F.col("_usual")), known)
+    return placed.groupBy("shooterID").agg(*counts, average.alias("league_average")).select(
+        "shooterID", "penalties", "scored", ratio(F.col("scored"), F.col("penalties")).alias("conversion"), "league_average"
+    )
+
+
 # --- jobs over a folder of source tables -------------------------------------------------
 
 
@@ -245,6 +304,14 @@ def run_shooter_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shooter_consistency(read_table(spark, tables_dir, "fd_shots"))
 
 
+def run_goal_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return goal_probability(read_table(spark, tables_dir, "fd_shots")).shots
+
+
+def run_penalty_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return penalty_record(*read_tables(spark, tables_dir, "fd_shots", "fd_games"))
+
+
 def run_season_shot_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return season_shot_conversion(*read_tables(spark, tables_dir, "fd_shots", "fd_games"))
 
@@ -366,3 +433,12 @@ WITH p AS (
 SELECT p.assisterID, a.name AS assister_name, p.shooterID, s.name AS shooter_name, p.shots, p.goals
 FROM p LEFT JOIN fd_players a ON a.playerID = p.assisterID LEFT JOIN fd_players s ON s.playerID = p.shooterID
 """
+
+PENALTY_RECORD_SQL = """
+WITH p AS (
+  SELECT s.shooterID, g.leagueID, (s.shotResult IS NOT DISTINCT FROM 'Goal')::INTEGER AS scored
+  FROM fd_shots s LEFT JOIN fd_games g ON g.gameID = s.gameID WHERE s.situation = 'Penalty'
+), l AS (SELECT leagueID, avg(scored) AS usual FROM p WHERE leagueID IS NOT NULL GROUP BY leagueID)
+SELECT p.shooterID, count(*) AS penalties, sum(p.scored)::BIGINT AS scored, avg(p.scored) AS conversion, avg(l.usual) AS league_average
+FROM p LEFT JOIN l ON l.leagueID = p.leagueID GROUP BY p.shooterID
+"""

@@ -375,17 +375,16 @@ def run_absolute_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     return absolute_error(run_features(spark, tables_dir))
 
 
-def run_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return error_summary(absolute_error(run_features(spark, tables_dir)))
+def run_error_summary(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    return player_valuation(run_features(spark, tables_dir), seed).error_summary
 
 
-def run_mean_abs_error(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return absolute_error(run_features(spark, tables_dir)).agg(F.avg("difference").alias("mae"))
+def run_mean_abs_error(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    return player_valuation(run_features(spark, tables_dir), seed).test_errors.agg(F.avg("difference").alias("mae"))
 
 
-def run_error_quantiles(spark: SparkSession, tables_dir: str, relative_error: float = 0.2) -> DataFrame:
-    return approx_quantiles(absolute_error(run_features(spark, tables_dir)), "difference",
-                            [0.25, 0.5, 0.75], relative_error)
+def run_error_quantiles(spark: SparkSession, tables_dir: str, relative_error: float = 0.2, seed: int = 42) -> DataFrame:
+    return player_valuation(run_features(spark, tables_dir), seed, quantile_error=relative_error).error_quantiles
 
 
 def run_player_valuation(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
