@@ -137,18 +137,18 @@ def _title_shares(draws: int, seed: int):
     def play(key: tuple, teams: pd.DataFrame, matches: pd.DataFrame) -> pd.DataFrame:
         place = {team: k for k, team in enumerate(teams["teamID"])}
         chance = np.random.default_rng([seed, abs(int(key[0]))])
-        points, difference, scored = (np.tile(teams[c].to_numpy(), (draws, 1)) for c in ("points", "difference", "scored"))
+        points, difference, scored = (np.repeat(teams[c].to_numpy()[:, None], draws, axis=1) for c in ("points", "difference", "scored"))
         for match in matches.sort_values("gameID").itertuples():
             home, away = place[match.homeTeamID], place[match.awayTeamID]
             goals, against = chance.poisson(match.home_rate, draws), chance.poisson(match.away_rate, draws)
             for side, own, other in ((home, goals, against), (away, against, goals)):
-                points[:, side] += 3 * (own > other) + (own == other)
-                difference[:, side] += own - other
-                scored[:, side] += own
+                points[side] += 3 * (own > other) + (own == other)
+                difference[side] += own - other
+                scored[side] += own
         first = np.ones_like(points, dtype=bool)
         for order in (points, difference, scored):
-            first &= order == np.where(first, order, np.iinfo(order.dtype).min).max(axis=1, keepdims=True)
-        shares = (first / first.sum(axis=1, keepdims=True)).mean(axis=0)
+            first &= order == np.where(first, order, np.iinfo(order.dtype).min).max(axis=0)
+        shares = (first / first.sum(axis=0)).mean(axis=1)
         return pd.DataFrame({"leagueID": teams["leagueID"], "teamID": teams["teamID"], "title_chance": shares})
 
     return play
