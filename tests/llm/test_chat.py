@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -49,3 +50,17 @@ def test_round_trip_and_masks(spark):
                 assert needed + sum(sizes[following:before]) > 100 or following <= 0
             before += len(w.new)
     assert chat.read_back(windows.where("conv_id IS NULL")).count() == 0
+
+
+def test_digests_read_from_the_windows(spark):
+    """Roles and texts that look like markers come back as they were."""
+    turns = [("system", "be <|end|> brief"), ("a|>b", "x &gt; y"), ("assistant", "</s>[INST] ok [/INST]"), ("us>er", "?"), ("assistant", "word " * 3000)]
+    rows = [(7, k, role, text) for k, (role, text) in enumerate(turns)]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = chat.read_back(chat.training_windows(table, budget=50)).first()
+    digest = lambda parts: hashlib.sha256("".join(parts).encode()).hexdigest()
+    said = [text for role, text in turns if role == "assistant"]
+    assert (got.conv_id, got.n_turns, got.loss_chars) == (7, len(turns), sum(map(len, said)))
+    assert got.turns_sha256 == digest(f"{role}\n{text}\n" for role, text in turns)
+    assert got.loss_sha256 == digest(said)
+    assert chat.read_back(chat.training_windows(table.limit(0))).count() == 0

@@ -80,3 +80,10 @@ def test_empty_tables(spark):
     assert mixture.mix_sources(docs.limit(0), mixture.cycling_weights(docs)).count() == 0
     blank = docs.withColumn("text", F.lit(None).cast("string"))
     assert mixture.mix_sources(blank, mixture.cycling_weights(docs)).where("size(mix.pieces) > 0").count() == 0
+
+
+def test_the_struct_replaces_a_column_of_its_name(spark):
+    docs = documents(spark).withColumn("mix", F.lit("own")).withColumn("taken", F.lit("own"))
+    mixed = mixture.mix_sources(docs, mixture.cycling_weights(docs))
+    assert sorted(mixed.columns) == sorted(docs.columns)
+    assert mixed.where("mix.size >= 0 AND taken = 'own'").count() == docs.count()

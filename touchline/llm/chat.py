@@ -8,11 +8,14 @@ text of assistant turns where they are new, so no target is learned twice.
 
 A turn is written as `<|role|>text<|end|>`. Inside roles and texts `&`, `<` and
 `[`, with which control strings begin, are written as `&amp;`, `&lt;` and
-`&lsqb;`, so no text can pose as a marker and every text can be read back.
+`&lsqb;`, and in roles `>` as `&gt;`, so no text can pose as a marker and every text can be read back.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from itertools import accumulate
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,7 +46,7 @@ def unescaped(text: Column) -> Column:
 
 
 def _header(turn: Column) -> Column:
-    return F.concat(F.lit("<|"), escaped(turn["role"]), F.lit("|>"))
+    return F.concat(F.lit("<|"), F.replace(escaped(turn["role"]), F.lit(">"), F.lit("&gt;")), F.lit("|>"))
 
 
 def _written(turn: Column) -> Column:
@@ -56,17 +59,16 @@ def _spans(tokens: list[int], system: int | None, budget: int) -> list[dict]:
     `system` is the place of the system turn; windows after it hold it too,
     and their spans leave room for it.
     """
+    before = [0, *accumulate(tokens)]
     rows, window, at = [], 0, 0
     system = len(tokens) if system is None else system - 1
     while at < len(tokens):
         room = budget - tokens[at] - (tokens[system] if system < at else 0)
-        first, end = at, at + 1
+        first = at
         while first > max(0, at - HISTORY) and (first - 1 == system or tokens[first - 1] <= room):
             first -= 1
             room -= tokens[first] if first != system else 0
-        while end < len(tokens) and tokens[end] <= room:
-            room -= tokens[end]
-            end += 1
+        end = max(at + 1, bisect_right(before, before[at + 1] + room) - 1)
         rows += [{"window": window, "at": k + 1, "again": k < at} for k in range(first, end)]
         window, at = window + 1, end
     return rows
@@ -134,7 +136,7 @@ def training_windows(turns: DataFrame, budget: int = BUDGET) -> DataFrame:
 def new_turns(formatted: Column, repeated: Column) -> Column:
     """Role and text of the turns that a window holds as new, read back from its formatted text."""
     written = F.filter(F.split(formatted, r"<\|end\|>"), lambda t: t != "")
-    role = lambda t: unescaped(F.regexp_extract(t, r"^<\|([^<]*?)\|>", 1))
+    role = lambda t: unescaped(F.replace(F.regexp_extract(t, r"^<\|([^<]*?)\|>", 1), F.lit("&gt;"), F.lit(">")))
     text = lambda t: unescaped(F.regexp_replace(t, r"^<\|[^<]*?\|>", ""))
     return F.transform(F.slice(written, repeated + 1, F.greatest(F.size(written) - repeated, F.lit(0))), lambda t: F.struct(role(t).alias("role"), text(t).alias("text")))
 

@@ -27,8 +27,8 @@ from touchline.llm.words import byte_classes, hashed_words, in_parts, mix
 #: Bytes that end a word: everything in ASCII but digits and letters.
 WORDS = byte_classes(bytes(set(range(128)) - set(b"0123456789abcdefghijklmnopqrstuvwxyz")))
 
-#: Item text searched for in one pass over the documents.
-BLOCK_BYTES = 16 << 20
+#: Item text searched for in one pass over the documents. Its tables take about a hundred times as much memory.
+BLOCK_BYTES = 2 << 20
 
 FOUND = "struct<n_words:bigint,hits:array<struct<start:bigint,end:bigint>>,items:array<string>>"
 

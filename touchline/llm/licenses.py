@@ -16,6 +16,7 @@ retrieved, and where licenses share their wording the closest one is named.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from pathlib import Path
 
 import numpy as np
@@ -147,15 +148,17 @@ class Templates:
 
 def _closest(found: dict[tuple[str, int, int], float]) -> dict[tuple[str, int, int], float]:
     """Matches without those that lie at least half inside a closer match of another license."""
+    ordered = sorted(((start, end, name, share) for (name, start, end), share in found.items()))
+    starts = [start for start, *_ in ordered]
+    longest = max((end - start for start, end, *_ in ordered), default=0)
 
     def surpassed(name: str, start: int, end: int, share: float) -> bool:
-        return any(other != name and more > share and 2 * (min(end, b) - max(start, a)) >= end - start for (other, a, b), more in found.items())
+        around = ordered[bisect_left(starts, start - longest) : bisect_left(starts, end)]
+        return any(other != name and more > share and 2 * (min(end, b) - max(start, a)) >= end - start for a, b, other, more in around)
 
     return {span: share for span, share in found.items() if not surpassed(*span, share)}
 
 
-
-
 def _found(texts: pa.Array, templates: Templates) -> list[list[dict]]:
     rows: list[list[dict]] = []
     for part in in_parts(texts):
@@ -185,7 +188,8 @@ def license_matches(text: Column, notices: dict[str, list[str]] | None = None) -
     """The notices that a whole text contains: license, word range (end exclusive) and share of the template's runs.
 
     Words are runs of letters, digits and characters beyond ASCII, A-Z read as
-    a-z. Null and empty texts contain none.
+    a-z. Null and empty texts contain none. Each row is searched by itself,
+    repeated or not.
     """
     ship_to_workers()
     templates = Templates(notices or license_templates())

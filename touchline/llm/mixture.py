@@ -85,11 +85,12 @@ def apportioned(shards: DataFrame, words: int) -> DataFrame:
     return dealt.join(last, same, "left").withColumn("quota", F.col("quota") + more).drop("_source", "_shard")
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """Every document with the pieces of it that the mix takes, in a struct column `mix`.
+def mix_sources(docs: DataFrame, weights: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS, name: str = "mix") -> DataFrame:
+    """Every document with the pieces of it that the mix takes, in a struct column `name`.
 
     `docs` has `doc_id`, `source` and `text`; `weights` has one row per
-    `source` (null is a source too) with a positive `weight`. `mix` holds
+    `source` (null is a source too) with a positive `weight`. The struct,
+    which takes the place of any column of its name, holds
     `size`, the words of the text; `source_size` and `target` of its source;
     and `pieces`, word ranges (end exclusive) with the number of `copies`
     taken, at most three. Documents without words take part with no pieces.
@@ -98,8 +99,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, seed: int = 0, block_words:
     weight and an empty table give no rows.
     """
     identity = F.xxhash64(F.lit(seed), "doc_id", "text")
-    sized = docs.select("*", F.struct(identity.alias("identity"), word_count(F.col("text")).alias("size")).alias("mix"))
-    sizes = stored(sized.select("source", "mix.identity", "mix.size"), "sizes")
+    sized = docs.select("*", F.struct(identity.alias("identity"), word_count(F.col("text")).alias("size")).alias("_mix"))
+    sizes = stored(sized.select("source", "_mix.identity", "_mix.size"), "sizes")
 
     totals = sizes.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("documents"))
     named = weights.select(F.col("source").alias("_source"), "weight")
@@ -122,12 +123,12 @@ def mix_sources(docs: DataFrame, weights: DataFrame, seed: int = 0, block_words:
         F.struct("size", F.least("quota", MOST_COPIES * F.col("size")).alias("quota")).alias("_quota"),
     )
 
-    placed = sized.join(lookup, same).drop("_source").withColumn("_at", F.pmod("mix.identity", "_of.shards"))
-    before = Window.partitionBy("source", "_at").orderBy("mix.identity", "doc_id", "mix.size").rowsBetween(Window.unboundedPreceding, -1)
-    placed = placed.withColumn("_start", F.coalesce(F.sum("mix.size").over(before), F.lit(0)))
+    placed = sized.join(lookup, same).drop("_source").withColumn("_at", F.pmod("_mix.identity", "_of.shards"))
+    before = Window.partitionBy("source", "_at").orderBy("_mix.identity", "doc_id", "_mix.size").rowsBetween(Window.unboundedPreceding, -1)
+    placed = placed.withColumn("_start", F.coalesce(F.sum("_mix.size").over(before), F.lit(0)))
     chosen = placed.join(quotas, same & (F.col("_at") == F.col("_shard")))
-    mix = F.struct("mix.size", "_of.source_size", "_of.target", _pieces(seed, block_words).alias("pieces"))
-    return chosen.select(*[F.col(f"`{c}`") for c in docs.columns], mix.alias("mix"))
+    mix = F.struct("_mix.size", "_of.source_size", "_of.target", _pieces(seed, block_words).alias("pieces"))
+    return chosen.select(*[F.col(f"`{c}`") for c in docs.columns if c != name], mix.alias(name))
 
 
 def _pieces(seed: int, block_words: int) -> Column:
@@ -137,7 +138,7 @@ def _pieces(seed: int, block_words: int) -> Column:
     order, each from its first word on. Only the shard's last block may be
     short, so the words before a block in that order follow from its rank.
     """
-    start, size, whole, quota = F.col("_start"), F.col("mix.size"), F.col("_quota.size"), F.col("_quota.quota")
+    start, size, whole, quota = F.col("_start"), F.col("_mix.size"), F.col("_quota.size"), F.col("_quota.quota")
     blocks = F.ceil(whole / block_words)
     offset = F.pmod(F.xxhash64(F.lit(seed), "source", "_at"), blocks)
     rank = lambda block: F.pmod(block * F.lit(_STRIDE) + offset, blocks)

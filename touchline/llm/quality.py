@@ -33,9 +33,6 @@ from touchline.llm.words import byte_classes, hashed_words, in_parts, mix, shing
 #: Labelled documents, chosen by a hash of their id, from which features are weighed.
 SAMPLE_DOCUMENTS = 20_000
 
-#: Features of the model at most: those with the strongest evidence.
-MODEL_FEATURES = 1 << 16
-
 #: Likelihood-ratio statistic that a feature needs, about one chance in 20 million.
 LEAST_EVIDENCE = 30.0
 
@@ -161,7 +158,8 @@ def feature_weights(docs: DataFrame, labels: DataFrame) -> Weights:
     statistic = 2 * (part(F.col("bad"), bad) + part(F.col("good"), good) + part(bad - F.col("bad"), bad * (1 - share) / share) + part(good - F.col("good"), good * (1 - share) / share))
     weight = F.log((F.col("bad") + 0.5) / (bad + 1)) - F.log((F.col("good") + 0.5) / (good + 1))
     best = shown.select("feature", weight.alias("weight"), statistic.alias("statistic")).where((F.col("statistic") >= LEAST_EVIDENCE) & (F.col("weight") >= LEAST_RATIO))
-    rows = best.orderBy(F.desc("statistic"), "feature").limit(MODEL_FEATURES).collect()
+    # Few words of a sample of fixed size are that telling.
+    rows = best.collect()
     found = Weights(np.array([r.feature for r in rows], dtype=np.int64).view(np.uint64), np.array([r.weight for r in rows]), 0.0, overall)
     plain = texts.where(evidence(F.col("text"), found) == 0).groupBy("rejected").count().collect()
     none = {r.rejected: r["count"] for r in plain}

@@ -15,6 +15,9 @@ SPANS = "array<struct<start:int,end:int,value:string>>"
 #: Lengths summed at once when a position is looked up.
 _STEP = 256
 
+#: Code points of a text's parts, from which passages are taken.
+_PART = 1024
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body` of a value that is computed once."""
@@ -78,13 +81,37 @@ def overlaps(spans: Column, other: Column) -> Column:
 
 
 def replaced(text: Column, spans: Column, mark: Callable[[Column], Column]) -> Column:
-    """The text with each span, or run of overlapping spans, replaced by the mark of its first kind. `spans` are sorted."""
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
+    """The text with each span, or run of overlapping spans, replaced by the mark of its first kind. `spans` are sorted.
 
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        done = F.when(span["start"] >= state["at"], F.concat(state["done"], gap, mark(span["kind"]))).otherwise(state["done"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), done.alias("done"))
+    The text is cut into parts once, and what lies between two spans is taken
+    from the parts it touches, so a text with many spans costs little more
+    than its length.
+    """
 
-    rest = lambda state: F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, begin, step, rest)).otherwise(text)
+    def rebuilt(own: Column) -> Column:
+        parts, ends, step_ends = own["parts"], own["ends"], own["step_ends"]
+
+        def between(start: Column, end: Column) -> Column:
+            first = F.floor(start / _PART).cast("int")
+            touched = F.slice(parts, first + 1, F.floor(end / _PART).cast("int") - first + 1)
+            return F.substring(F.array_join(touched, ""), start - first * _PART + 1, end - start)
+
+        def reached(k: Column) -> Column:
+            """Where the spans before number `k` end."""
+            step = F.floor(k / _STEP).cast("int")
+            return F.greatest(F.lit(0), F.array_max(F.slice(step_ends, F.lit(1), step)), F.array_max(F.slice(ends, step * _STEP + 1, k % _STEP)))
+
+        def piece(span: Column, k: Column) -> Column:
+            return let(reached(k), lambda at: F.when(span["start"] >= at, F.concat(between(at, span["start"]), mark(span["kind"]))).otherwise(""))
+
+        rest = let(reached(F.size(ends)), lambda at: between(at, F.length(text)))
+        return F.concat(F.array_join(F.transform(spans, piece), ""), rest)
+
+    ends = F.transform(spans, lambda x: x["end"])
+    steps = F.sequence(F.lit(0), F.floor(F.size(spans) / _STEP).cast("int"))
+    own = F.struct(
+        F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PART}}}"), F.lit(0)).alias("parts"),
+        ends.alias("ends"),
+        F.transform(steps, lambda k: F.array_max(F.slice(ends, k * _STEP + 1, _STEP))).alias("step_ends"),
+    )
+    return F.when(F.size(spans) > 0, let(own, rebuilt)).otherwise(text)
