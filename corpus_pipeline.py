@@ -48,11 +48,13 @@ def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The text of a document becomes the pieces that the mix takes, repeats
     included; documents of which it takes nothing are left out. `size` and
-    `taken` count the words of the whole text and those taken.
+    `taken` count the words of the whole text and those taken; they replace
+    columns of these names.
     """
-    mixed = mix_sources(docs, cycling_weights(docs))
-    taken = mixed.select("*", F.col("mix.size").alias("size"), words_taken(F.col("mix")).alias("taken")).where("taken > 0")
-    text = taken.withColumn("text", mixed_text(F.col("text"), F.col("mix"))).drop("mix")
+    mix = F.col("_pieces")
+    mixed = mix_sources(docs, cycling_weights(docs), name="_pieces")
+    taken = mixed.withColumns({"size": mix["size"], "taken": words_taken(mix)}).where("taken > 0")
+    text = taken.withColumn("text", mixed_text(F.col("text"), mix)).drop("_pieces")
     return text.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
