@@ -106,9 +106,10 @@ def test_links_join_groups_without_naming_all_pairs():
     rng = np.random.default_rng(4)
     sets = [np.unique(np.append(np.arange(40), rng.integers(40, 60, 6))) for _ in range(50)] + [np.arange(100, 140)]
     starts = np.append(0, np.cumsum([len(s) for s in sets]))[:-1]
-    links = near_duplicates.joining_links(np.append(np.arange(50) // 2, 99), np.concatenate(sets), starts, 0.8)
+    alike = np.zeros((51, near_duplicates.BINS), dtype=np.uint8)
+    links = near_duplicates.joining_links(np.append(np.arange(50) // 2, 99), alike, np.concatenate(sets), starts, 0.8)
     assert len(links) == 24
-    assert near_duplicates.joining_links(np.zeros(51), np.concatenate(sets), starts, 0.8) == []
+    assert near_duplicates.joining_links(np.zeros(51), alike, np.concatenate(sets), starts, 0.8) == []
 
 
 def test_different_texts_under_one_id_and_text_ids(spark):

@@ -125,31 +125,37 @@ def shingle_hashes(text: Column, words: int) -> Column:
     return F.arrow_udf(run, "array<bigint>")(text)
 
 
-def joining_links(groups: np.ndarray, hashes: np.ndarray, starts: np.ndarray, least: float) -> list[tuple[int, int]]:
+def joining_links(groups: np.ndarray, signatures: np.ndarray, hashes: np.ndarray, starts: np.ndarray, least: float) -> list[tuple[int, int]]:
     """Links between members of different groups, fewer than there are groups, that join the same ones as all links.
 
     The set of member `k` begins at `starts[k]` in `hashes` and ends where the next one begins. Each member that has
-    been reached is compared with all of those that have not, on the full sets.
+    been reached is compared with those that have not: by size, by signature, and on the full sets where both agree.
     """
     distinct, places = np.unique(hashes, return_inverse=True)
     sizes = np.diff(np.append(starts, len(hashes)))
-    links, waiting, reached, within = [], [], np.zeros(len(groups), dtype=bool), np.zeros(len(distinct), dtype=bool)
-    while not reached.all():
+    links, waiting, within = [], [], np.zeros(len(distinct), dtype=bool)
+    rest = np.arange(len(groups))
+    while len(rest):
         if not waiting:
-            found = groups == groups[reached.argmin()]
-            waiting, reached = np.flatnonzero(found).tolist(), reached | found
+            found = groups[rest] == groups[rest[0]]
+            waiting, rest = rest[found].tolist(), rest[~found]
             continue
         one = waiting.pop()
-        own = places[starts[one] : starts[one] + sizes[one]]
+        size = sizes[one]
+        near = rest[(sizes[rest] >= least * size - 1) & (sizes[rest] * least <= size + 1)]
+        near = near[(signatures[near] == signatures[one]).mean(axis=1) >= least - TOLERANCE]
+        if not len(near):
+            continue
+        own = places[starts[one] : starts[one] + size]
         within[own] = True
-        common = np.add.reduceat(within[places], starts, dtype=np.int64)
+        common = np.array([np.count_nonzero(within[places[starts[k] : starts[k] + sizes[k]]]) for k in near])
         within[own] = False
-        near = np.flatnonzero(~reached & (common >= (least - 1e-12) * (sizes + sizes[one] - common)))
+        near = near[common >= (least - 1e-12) * (sizes[near] + size - common)]
         if len(near):
             new, first = np.unique(groups[near], return_index=True)
             links += [(one, int(other)) for other in near[first]]
-            found = np.isin(groups, new)
-            waiting, reached = waiting + np.flatnonzero(found).tolist(), reached | found
+            found = np.isin(groups[rest], new)
+            waiting, rest = waiting + rest[found].tolist(), rest[~found]
     return links
 
 
@@ -163,9 +169,11 @@ def _joined(members: Column, least: float) -> Column:
         for block in blocks:
             rows = block.values
             node, group = (rows.field(c).to_numpy() for c in ("node", "component"))
+            bins = np.frombuffer(b"".join(rows.field("signature").to_pylist()), dtype=np.uint8).reshape(-1, BINS)
             sets = rows.field("shingles")
             starts = sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py()
-            out.append([{"one": node[a], "other": node[b]} for a, b in joining_links(group, sets.flatten().to_numpy(), starts, least)])
+            found = joining_links(group, bins, sets.flatten().to_numpy(), starts, least)
+            out.append([{"one": node[a], "other": node[b]} for a, b in found])
         return pa.array(out, type=kind)
 
     run.__annotations__ = {"blocks": pa.Array, "return": pa.Array}
@@ -223,7 +231,7 @@ def _grouped(docs: DataFrame, words: int, least: float) -> DataFrame:
 
     links = stored(_confirmed(star, texts, words, least), "links")
     groups = connected_components(links)
-    more = stored(_remaining_links(members, texts, groups, words, least), "links")
+    more = stored(_remaining_links(members, nodes, texts, groups, words, least), "links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 
@@ -231,20 +239,21 @@ def _grouped(docs: DataFrame, words: int, least: float) -> DataFrame:
     return rows.select("doc_id", "text_hash", "n_shingles", "shingle_set").join(named, "shingle_set", "left").drop("shingle_set")
 
 
-def _remaining_links(members: DataFrame, texts: DataFrame, groups: DataFrame, words: int, least: float) -> DataFrame:
+def _remaining_links(members: DataFrame, nodes: DataFrame, texts: DataFrame, groups: DataFrame, words: int, least: float) -> DataFrame:
     """Links that join different groups within a bucket, found on the full sets in blocks of bounded size."""
     component = F.coalesce("component", "node").alias("component")
     placed = members.join(groups, "node", "left").select("bucket", "total", "node", component)
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     placed = stored(placed.join(mixed.select("bucket"), "bucket", "left_semi"), "mixed")
-    sets = texts.join(placed.select("node").distinct(), "node", "left_semi").select("node", shingle_hashes(F.col("text"), words).alias("shingles"))
+    sets = texts.join(placed.select("node").distinct(), "node", "left_semi").join(nodes.select("node", "signature"), "node")
+    sets = sets.select("node", "signature", shingle_hashes(F.col("text"), words).alias("shingles"))
     blocks = F.ceil(F.col("total") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     met = (
         placed.select("bucket", "node", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("with"))
         .join(stored(sets, "sets"), "node")
         .groupBy("bucket", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"))
-        .agg(F.collect_list(F.struct("node", "component", "shingles")).alias("members"))
+        .agg(F.collect_list(F.struct("node", "component", "signature", "shingles")).alias("members"))
     )
     return met.select(F.explode(_joined(F.col("members"), least)).alias("link")).select("link.*").distinct()
 

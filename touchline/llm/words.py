@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes hashed at once, which bounds the working memory of a long text.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 #: Bytes of text that `in_parts` puts together; a longer text is a part of its own.
 PART_BYTES = 1 << 22
