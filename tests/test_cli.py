@@ -37,6 +37,13 @@ def test_valuation_fit_and_rescore_from_the_command_line(spark, sf):
     assert spark.read.parquet(f"{out}/valuation/error_summary").count() == 1
     text = spark.read.option("header", True).csv(f"{out}/valuation/scored_text")
     assert text.count() == scored.count() and "features" in text.columns
+    main(["player-cards", "--valuation", f"{out}/valuation", "--out", f"{out}/pages"])
+    cards = {r.player_id: r for r in spark.read.parquet(f"{out}/pages/cards").collect()}
+    predicted = {r.player_id: r.prediction for r in scored.collect()}
+    assert cards.keys() == predicted.keys() and len(cards) == scored.count()
+    for player, pounds in predicted.items():
+        assert cards[player].predicted_text == (None if pounds is None else f"{pounds * 1.19:,.2f} €")
+    assert spark.read.parquet(f"{out}/pages/overview").count() == scored.count()
     main(["fit-model", "--tables", sf, "--model", f"{out}/model"])
     main(["rescore", "--tables", sf, "--model", f"{out}/model", "--out", f"{out}/rescored"])
     assert spark.read.parquet(f"{out}/rescored").count() == scored.count()

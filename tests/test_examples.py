@@ -277,3 +277,21 @@ def test_single_point_is_its_own_centre(spark):
     points = spark.createDataFrame([(1, 2.0, 3.0), (2, None, 3.0)], "k int, x double, y double")
     rows = moments.confidence_ellipses(points, ["k"], F.col("x"), F.col("y")).orderBy("k").collect()
     assert [(r.n, r.centre_x, r.centre_y, r.rho, r.scale_x) for r in rows] == [(1, 2.0, 3.0, None, None), (0, None, None, None, None)]
+
+
+def test_player_card_of_a_known_prediction(spark):
+    # A made-up player; 0.0625 rounds half to even, and the price is just below 1190000.595.
+    facts = {
+        "player_id": 7, "pretty_name": "Ana Ruiz", "date_of_birth": "1999-02-03", "country_of_citizenship": "Spain",
+        "position": "Attack", "sub_position": "Left Winger", "foot": "left", "height_in_cm": 170,
+    }
+    record = {"total_goals": 3, "g/g": 0.0625, "y/g": 0.1239, "r/g": 0.0, "m/g": 71.23456, "total_assists": 4, "a/g": 0.25, "g/s": 12.345678}
+    names = ", ".join(f"`{k}` {'string' if isinstance(v, str) else 'double' if isinstance(v, float) else 'long'}" for k, v in (facts | record).items())
+    rows = [(*facts.values(), *record.values(), p) for p in (1_000_000.5, -20.0, None)]
+    priced, below, without = R.player_cards(spark.createDataFrame(rows, names + ", prediction double")).collect()
+    assert priced.asDict() == facts | record | {
+        "predicted_eur": 1_000_000.5 * 1.19, "predicted_text": "1,190,000.59 €",
+        "g/g": 0.062, "y/g": 0.124, "m/g": 71.235, "g/s": 12.35,
+    }
+    assert below.predicted_text == "-23.80 €"
+    assert (without.predicted_eur, without.predicted_text) == (None, None)

@@ -13,7 +13,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from touchline.plans import directory, histories, named_tables, profiles, quality, shots, spatial, valuation
+from touchline.plans import directory, histories, named_tables, profiles, quality, report, shots, spatial, valuation
 from touchline.sources.ingest import ingest_sources
 from touchline.sources.tables import read_table
 from touchline.streaming import jobs
@@ -35,6 +35,10 @@ def _valuation(spark, a):
     valuation.valuation_job(spark, a.tables, a.out, a.seed)
 
 
+def _player_cards(spark, a):
+    report.store_reports(spark, a.valuation, a.out)
+
+
 def _fit_model(spark, a):
     valuation.valuation_model_job(spark, a.tables, a.model)
 
@@ -44,8 +48,8 @@ def _rescore(spark, a):
 
 
 def _quality(spark, a):
-    report = quality.shot_quality_job(spark, a.tables, f"{a.out}/quarantine")
-    report.write.mode("overwrite").parquet(f"{a.out}/report")
+    found = quality.shot_quality_job(spark, a.tables, f"{a.out}/quarantine")
+    found.write.mode("overwrite").parquet(f"{a.out}/report")
 
 
 def _profiles(spark, a):
@@ -86,7 +90,7 @@ def main(argv=None) -> None:
     batch = {
         "shot-search": _shot_search, "shot-map": _shot_map, "directory": _directory, "valuation": _valuation,
         "fit-model": _fit_model, "rescore": _rescore, "quality": _quality, "profiles": _profiles,
-        "ingest": _ingest, "value-reports": _value_reports, "sql": _sql,
+        "ingest": _ingest, "value-reports": _value_reports, "sql": _sql, "player-cards": _player_cards,
     }
     for name in batch:
         p = sub.add_parser(name)
@@ -99,6 +103,7 @@ def main(argv=None) -> None:
         p.add_argument("--as-of", default=None)
         p.add_argument("--seed", type=int, default=42)
         p.add_argument("--model", default=None)
+        p.add_argument("--valuation", default=None, help="folder that the valuation job has written")
         p.add_argument("--query", default=named_tables.GOALS_BY_POSITION, help="SQL over the tables by name")
         p.add_argument("--raw", nargs="*", default=[], help="source=path of raw text files")
     for name in STREAMS:

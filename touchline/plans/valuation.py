@@ -241,11 +241,14 @@ def valuation_job(spark: SparkSession, tables_dir: str, out_path: str, seed: int
     """Run the valuation and store the scored table and every report.
 
     Besides the Parquet tables, the scored rows are written as text with a
-    header (`scored_text`), the feature vector as a JSON array.
+    header (`scored_text`), the feature vector as a JSON array. `players`
+    holds them with all their features, for reports that come later.
     """
     features = run_features(spark, tables_dir)
     run = player_valuation(features, seed)
     write_csv(scored_export(features, run.model), f"{out_path}/scored_text")
+    players = run.model.score(scoring_rows(features)).select(*[F.col(f"`{c}`") for c in FEATURE_COLUMNS], "prediction")
+    players.write.mode("overwrite").parquet(f"{out_path}/players")
     run.scored.write.mode("overwrite").parquet(f"{out_path}/scored")
     run.coefficients.write.mode("overwrite").parquet(f"{out_path}/coefficients")
     run.train_metrics.write.mode("overwrite").parquet(f"{out_path}/train_metrics")
