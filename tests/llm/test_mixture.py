@@ -87,3 +87,18 @@ def test_the_struct_replaces_a_column_of_its_name(spark):
     mixed = mixture.mix_sources(docs, mixture.cycling_weights(docs))
     assert sorted(mixed.columns) == sorted(docs.columns)
     assert mixed.where("mix.size >= 0 AND taken = 'own'").count() == docs.count()
+
+
+def test_shards_are_small_in_documents_and_in_words(spark, monkeypatch):
+    """Sources spread over many shards reach their targets too, whether their texts are many or long."""
+    monkeypatch.setattr(mixture, "SHARD_DOCUMENTS", 20)
+    monkeypatch.setattr(mixture, "SHARD_WORDS", 500)
+    rows = [(k, "many", "word " * (k % 7)) for k in range(400)] + [(1000 + k, "long", "word " * 900) for k in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mixed = mixture.mix_sources(docs, mixture.cycling_weights(docs), block_words=16)
+    got = mixed.select("source", "mix", mixture.words_taken(F.col("mix")).alias("taken")).collect()
+    assert len(got) == len(rows)
+    for source in ("many", "long"):
+        own = [r for r in got if r.source == source]
+        assert abs(sum(r.taken for r in own) - own[0].mix.target) <= 0.01 * own[0].mix.target
+        assert all(r.taken <= 3 * r.mix["size"] for r in own)

@@ -23,8 +23,9 @@ from touchline.operators.ordinals import with_ordinal
 #: Words that are chosen together.
 BLOCK_WORDS = 128
 
-#: Documents of a source that are laid out in one row of blocks.
-SHARD_DOCUMENTS = 20_000
+#: Documents and words of a source, on average, that are laid out in one row of blocks by one task.
+SHARD_DOCUMENTS = 2_000
+SHARD_WORDS = 2_000_000
 
 #: How often a word may occur in the mix.
 MOST_COPIES = 3
@@ -105,7 +106,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, seed: int = 0, block_words:
     totals = sizes.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("documents"))
     named = weights.select(F.col("source").alias("_source"), "weight")
     totals = stored(totals.join(named, F.col("source").eqNullSafe(F.col("_source"))).drop("_source"), "sources")
-    shards_of = F.ceil(F.col("documents") / SHARD_DOCUMENTS)
+    shards_of = F.ceil(F.greatest(F.col("documents") / SHARD_DOCUMENTS, F.col("size") / SHARD_WORDS))
     sources = stored(capped_targets(totals).withColumn("shards", shards_of), "targets")
 
     lookup = sources.select(F.col("source").alias("_source"), F.struct(F.col("size").alias("source_size"), "target", "shards").alias("_of"))
