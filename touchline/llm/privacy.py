@@ -74,11 +74,13 @@ def revealing_words(docs: DataFrame) -> DataFrame:
 
     if together.isEmpty():
         return together.select("value", "word")
-    different = texts.select(F.explode(F.split("text", "\n")).alias("line")).distinct()
+    lines = texts.select(F.explode(F.split("text", "\n")).alias("line"))
     # The empty word stands in every line and so counts them all.
     every = F.array(F.lit(""))
     wanted = together.select("word").union(together.select(F.lit("").alias("word"))).distinct()
-    words = different.select(F.explode(F.concat(every, _words(F.col("line")))).alias("word")).join(wanted, "word", "left_semi")
+    # Lines are told apart by hash, and only with words that are wanted.
+    words = lines.select(F.xxhash64("line").alias("mention"), F.explode(F.concat(every, _words(F.col("line")))).alias("word"))
+    words = words.join(wanted, "word", "left_semi").distinct()
     counts = stored(words.groupBy("word").agg(F.count(F.lit(1)).alias("n_word")), "words")
     total = counts.where("word = ''").first().n_word
     information = F.log(F.lit(total) / F.col("n_value"))
