@@ -124,6 +124,32 @@ def test_player_profiles_job(spark):
     assert missing["https://futbol.example.org/es/j/j1.html"]["missing_fields"] == ["weight"]
 
 
+def test_single_field_tables(spark):
+    """Each table of one field holds a row per fetch of its kind of page."""
+    when = dt.datetime(2022, 8, 1, 10, 0, 0)
+    search = "https://futbol.example.org/es/busqueda?q={}&tipo=j"
+    profile = "https://futbol.example.org/es/j/j{}.html"
+    pages = spark.createDataFrame(
+        [
+            (search.format("Ana"), SEARCH, 200, when),
+            (search.format("Bo"), "<p>none</p>", 200, when),
+            (profile.format(1), PROFILE, 200, when),
+            (profile.format(2), "<html></html>", 200, when),
+        ],
+        HTML_PAGES,
+    )
+    values = lambda table, column: {r["url"]: r[column] for r in table.collect()}
+    assert values(PR.first_links(pages), "profile_url") == {search.format("Ana"): profile.format(1), search.format("Bo"): None}
+    for table, column, want in [
+        (PR.photo_urls, "photo", EXPECTED["photo"]),
+        (PR.clean_names, "full_name", EXPECTED["full_name"]),
+        (PR.playing_positions, "position", EXPECTED["position"]),
+    ]:
+        assert values(table(pages), column) == {profile.format(1): want, profile.format(2): "No hay datos"}
+    rows = values(PR.detail_rows(pages), "rows")
+    assert rows[profile.format(1)] == profile_fields(PROFILE)["rows"] and rows[profile.format(2)] == []
+
+
 def test_search_urls_keep_spaces_and_accents(spark):
     players = spark.createDataFrame([(1, " José  O'Neil "), (2, None)], FD_PLAYERS)
     got = PR.search_urls(players).collect()

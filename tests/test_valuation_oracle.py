@@ -46,6 +46,43 @@ def test_predictions_equal_a_least_squares_solution(spark, data_root, scale):
     np.testing.assert_allclose(got.to_numpy(), expected, rtol=1e-6, atol=1e-3)
 
 
+def _metrics(label, prediction):
+    error = label - prediction
+    return 1 - (error**2).sum() / ((label - label.mean()) ** 2).sum(), np.sqrt((error**2).mean())
+
+
+def test_reports_of_the_fit_equal_numpy(spark, sf, tmp_path):
+    """Metrics, gaps, the held-out evaluation and a stored model's scores, each from its own least-squares solution."""
+    features = V.run_features(spark, sf).persist()
+    codes = V.category_index(features)
+    train = V.encode(V.with_split(V.training_rows(features)), codes).toPandas()
+    scoring = V.encode(V.scoring_rows(features), codes).toPandas().set_index("player_id")
+    label = train[V.LABEL].to_numpy()
+    beta, *_ = np.linalg.lstsq(_design(train), label, rcond=None)
+    fitted = _design(train) @ beta
+
+    got = V.train_metrics(features).first()
+    assert got["rows"] == len(train)
+    np.testing.assert_allclose([got["r2"], got["rmse"]], _metrics(label, fitted), rtol=1e-6)
+
+    gaps = train.assign(gap=fitted - label).sort_values(["gap", "player_id"], ascending=[False, True]).head(20)
+    found = V.value_gaps(features, 20).toPandas().sort_values("rank")
+    assert found["player_id"].tolist() == gaps["player_id"].tolist()
+    np.testing.assert_allclose(found["gap"], gaps["gap"], rtol=1e-6, atol=1e-3)
+
+    V.fit_valuation(features).store(str(tmp_path))
+    again = V.valuation_rescore(features, str(tmp_path)).toPandas().set_index("player_id").loc[scoring.index, "prediction"]
+    np.testing.assert_allclose(again, _design(scoring) @ beta, rtol=1e-6, atol=1e-3)
+
+    held_out = (train["split"] == "test").to_numpy()
+    beta, *_ = np.linalg.lstsq(_design(train[~held_out]), label[~held_out], rcond=None)
+    run = V.test_metrics(features).first()
+    assert (run["train_rows"], run["test_rows"]) == ((~held_out).sum(), held_out.sum())
+    np.testing.assert_allclose([run["r2"], run["rmse"]], _metrics(label[held_out], _design(train[held_out]) @ beta), rtol=1e-6)
+    scored = V.player_valuation(features).scored.toPandas().set_index("player_id").loc[scoring.index, "prediction"]
+    np.testing.assert_allclose(scored, _design(scoring) @ beta, rtol=1e-6, atol=1e-3)
+
+
 def test_least_squares_worked_example(spark):
     from pyspark.sql import functions as F
 

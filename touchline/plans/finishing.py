@@ -115,23 +115,24 @@ def assist_dependence(shots: DataFrame) -> DataFrame:
     """Per shooter: how many shots and goals were assisted, and by whom most.
 
     `top_assister` created the most of the shooter's goals (then the most
-    shots, then the lowest id); null when no shot was assisted. Pairs are
-    counted first, so each shooter's choice runs over their assisters only.
+    shots, then the lowest id); null when no shot was assisted. Everything
+    follows from the counts per shooter and assister, the shots without an
+    assister being a pair of their own, so the shots are read once.
     """
-    pairs = shots.where(F.col("assisterID").isNotNull()).groupBy("shooterID", "assisterID").agg(
+    pairs = shots.groupBy("shooterID", "assisterID").agg(
         F.count(F.lit(1)).alias("shots"), F.count_if(is_goal()).alias("goals")
     )
-    best = pairs.groupBy("shooterID").agg(
-        F.max_by(F.struct("assisterID", "goals"),
-                 F.struct("goals", "shots", (-F.col("assisterID")).alias("_id"))).alias("_top")
+    assisted = F.col("assisterID").isNotNull()
+    of_assisted = lambda column: F.coalesce(F.sum(F.when(assisted, F.col(column))), F.lit(0))
+    rank = F.struct("goals", "shots", (-F.col("assisterID")).alias("_id"))
+    per = pairs.groupBy("shooterID").agg(
+        F.sum("shots").alias("shots"),
+        of_assisted("shots").alias("assisted_shots"),
+        F.sum("goals").alias("goals"),
+        of_assisted("goals").alias("assisted_goals"),
+        F.max_by(F.struct("assisterID", "goals"), F.when(assisted, rank)).alias("_top"),
     )
-    per = shots.groupBy("shooterID").agg(
-        F.count(F.lit(1)).alias("shots"),
-        F.count_if(F.col("assisterID").isNotNull()).alias("assisted_shots"),
-        F.count_if(is_goal()).alias("goals"),
-        F.count_if(is_goal() & F.col("assisterID").isNotNull()).alias("assisted_goals"),
-    )
-    return per.join(best, "shooterID", "left").select(
+    return per.select(
         "shooterID", "shots", "assisted_shots", "goals", "assisted_goals",
         F.try_divide(F.col("assisted_goals").cast("double"), F.col("goals")).alias("assisted_goal_share"),
         F.col("_top.assisterID").alias("top_assister"), F.col("_top.goals").alias("top_assister_goals"),

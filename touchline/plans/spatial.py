@@ -23,7 +23,7 @@ from touchline.operators.moments import (
     outline_points,
 )
 from touchline.plans.shots import SHOT_TABLE_COLUMNS, shot_search
-from touchline.sources.tables import read_table, read_tables
+from touchline.sources.tables import checkpointed, read_table, read_tables
 
 ELLIPSE_COLUMNS = ["n", "centre_x", "centre_y", "rho", "radius_x", "radius_y", "scale_x", "scale_y"]
 
@@ -105,15 +105,16 @@ def shot_map(
     Every point is returned, even when no ellipse exists (fewer than two
     points or no spread). The ellipse is aggregated per shooter, which after
     the search's id filter is a single row, and joined back to the points
-    as a broadcast of that one-row table.
+    as a broadcast of that one-row table. The points are stored first, so
+    the search runs once for both.
     """
     found = shot_search(shots, players, games, shooter_id, result, shot_type)
-    points = found.select(
+    points = checkpointed(found.select(
         *SHOT_TABLE_COLUMNS,
         "shooterID",
         pitch_x(F.col("positionX")).alias("x"),
         pitch_y(F.col("positionY")).alias("y"),
-    )
+    ))
     ellipse = moments(points, ["shooterID"], F.col("x"), F.col("y")).select(
         "shooterID", *ellipse_columns(n_std)
     )
