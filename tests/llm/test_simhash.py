@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from touchline.llm import simhash
+from touchline.llm import components, simhash
 from touchline.llm.simhash import linked_fingerprints, simhash_groups
 
 
@@ -102,3 +102,15 @@ def test_anchors_are_all_codewords_nearby():
     assert (np.bitwise_count(near ^ found) <= 2).all()
     assert (simhash.anchors(found)[1] == 1).all()
     assert len(set(zip(near.tolist(), found.tolist()))) == len(found)
+
+
+def test_tables_that_grow_are_not_broadcast(spark, capsys):
+    """Joins on the way to the groups stay shuffled, however small the tables' files are."""
+    prints = spark.createDataFrame([(k,) for k in range(50)], "fingerprint long")
+    edges = spark.createDataFrame([(k + 1, k) for k in range(50)], "high long, low long")
+    docs = prints.select(F.col("fingerprint").alias("doc_id"), F.lit("some words").alias("text"))
+    capsys.readouterr()
+    for table in (linked_fingerprints(prints), components._large_star(edges), components._small_star(edges), simhash_groups(docs)):
+        table.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.tables import stored
+from touchline.llm.tables import shuffled, stored
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie every larger neighbour of a node to the smallest one."""
     both = edges.union(edges.select(F.col("low").alias("high"), F.col("high").alias("low"))).toDF("node", "other")
     roots = both.groupBy("node").agg(F.least("node", F.min("other")).alias("root"))
-    return both.where("other > node").join(roots, "node").select(F.col("other").alias("high"), F.col("root").alias("low"))
+    return both.where("other > node").join(shuffled(roots), "node").select(F.col("other").alias("high"), F.col("root").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie a node and its smaller neighbours to the smallest of them."""
     roots = edges.groupBy("high").agg(F.min("low").alias("root"))
-    moved = edges.join(roots, "high").select(F.col("low").alias("high"), F.col("root").alias("low"))
+    moved = edges.join(shuffled(roots), "high").select(F.col("low").alias("high"), F.col("root").alias("low"))
     return moved.where("high > low").union(roots.toDF("high", "low")).distinct()
 
 

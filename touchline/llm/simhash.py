@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.shipping import ship_to_workers
 from touchline.llm.components import connected_components
-from touchline.llm.tables import stored
+from touchline.llm.tables import shuffled, stored
 from touchline.llm.words import LOWER_ASCII, SPACED, text_bytes
 
 #: Differing bits up to which fingerprints are linked. The anchors are laid out for this number.
@@ -159,7 +159,7 @@ def linked_fingerprints(prints: DataFrame) -> DataFrame:
     # An anchor with many fingerprints is split into blocks, and every two blocks meet.
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("fingerprint"), blocks).cast("int")
-    met = keys.join(shared, "anchor").select("anchor", "fingerprint", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("with"))
+    met = keys.join(shuffled(shared), "anchor").select("anchor", "fingerprint", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("with"))
     met = met.groupBy("anchor", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"))
     return met.agg(F.collect_list("fingerprint").alias("members")).select(F.explode(_joined(F.col("members"))).alias("link")).select("link.*").distinct()
 
@@ -178,10 +178,11 @@ def simhash_groups(docs: DataFrame, words: int = 4) -> DataFrame:
     rows = stored(docs.select("doc_id", fingerprint(F.col("text"), words).alias("fingerprint")), "fingerprints")
     nodes = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "nodes")
     groups = connected_components(linked_fingerprints(nodes.select("fingerprint")))
-    placed = nodes.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    placed = nodes.join(shuffled(groups.withColumnRenamed("node", "fingerprint")), "fingerprint", "left")
     placed = placed.select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("group"))
     names = placed.groupBy("group").agg(F.min("first").alias("component"))
-    return rows.join(placed.join(names, "group").select("fingerprint", "component"), "fingerprint").select("doc_id", "fingerprint", "component")
+    placed = placed.join(shuffled(names), "group").select("fingerprint", "component")
+    return rows.join(shuffled(placed), "fingerprint").select("doc_id", "fingerprint", "component")
 
 
 def run_simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
