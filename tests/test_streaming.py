@@ -73,6 +73,15 @@ def test_dedup_across_runs(spark, place):
     assert spark.read.parquet(place["table"]).count() == 3
 
 
+def test_dedup_state_is_kept_on_disk(spark, place):
+    """Seen rows are in RocksDB, not in executor memory; other streams of the session keep their store."""
+    land(place["landing"], "a.parquet", [shot(1, 7, "Goal"), shot(1, 7, "Goal")], SHOT_TYPE)
+    store = spark.conf.get(jobs.STATE_STORE, None)
+    query = jobs.stream_shot_dedup(spark, place["landing"], place["table"], place["checkpoint"])
+    assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
+    assert spark.conf.get(jobs.STATE_STORE, None) == store
+
+
 def test_goal_windows_take_late_rows(spark, place):
     games = spark.createDataFrame(
         [(1, 5, 2020, dt.datetime(2020, 1, 5, 15), 1, 2, 0, 0), (2, 5, 2020, dt.datetime(2020, 1, 12, 15), 1, 2, 0, 0),
