@@ -21,7 +21,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,10 +45,9 @@ class KeyedTable:
         return [f.name for f in self.schema.fields]
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        order = F.struct(*(self.order or [BATCH]))
-        values = [c for c in self.columns if c not in self.keys]
-        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*[F.col(c) for c in values]), order).alias("_v"))
-        return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*self.columns)
+        latest_first = [F.col(c).desc() for c in self.order or [BATCH]]
+        rank = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*latest_first))
+        return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).select(*self.columns)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, of a table with `order` only the last one per key.
