@@ -226,6 +226,25 @@ def test_keyed_table_replay_changes_nothing(spark):
     assert sorted(map(tuple, table.read(spark).collect())) == [(1, "e"), (2, "c"), (3, "d")]
 
 
+def test_keyed_table_of_totals_adds_a_replayed_batch_once(spark):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    table = KeyedTable(os.path.join(tempfile.mkdtemp(), "t"), ("k",), schema, totals=True)
+    first = spark.createDataFrame([(1, 1), (2, 2), (None, 5)], schema)
+    second = spark.createDataFrame([(2, 10), (3, None), (None, 5)], schema)
+    for batch, rows in enumerate([first, second]):
+        table.write_batch(rows, batch)
+    table.write_batch(second, 1)
+    want = {(1, 1), (2, 12), (3, None), (None, 10)}
+    assert set(map(tuple, table.read(spark).collect())) == want
+    table.compact(spark, 1)
+    table.write_and_compact(second, 1, compact_every=2)
+    assert set(map(tuple, table.read(spark).collect())) == want
+    table.write_and_compact(first, 2, compact_every=3)
+    assert set(map(tuple, table.read(spark).collect())) == {(1, 2), (2, 14), (3, None), (None, 15)}
+
+
 def test_keyed_table_compacts_on_schedule(spark):
     from pyspark.sql import types as T
 

@@ -97,6 +97,17 @@ def test_goal_windows_take_late_rows(spark, place):
     assert got == {(5, dt.date(2020, 1, 5)): (1, 1), (5, dt.date(2020, 1, 12)): (2, 1)}
 
 
+def test_goal_windows_go_on_from_the_stored_counts(spark, place):
+    """No state store is opened per shuffle partition and batch, and a day's count goes on after a restart."""
+    games = spark.createDataFrame([(k, 5, 2020, dt.datetime(2020, 1, 5, 12 + k), 1, 2, 0, 0) for k in (1, 2)], FD_GAMES)
+    for name, rows in {"a": [shot(1, 7, "Goal"), shot(2, 7, None)], "b": [shot(1, 7, "Goal")], "c": [shot(2, 8, "goal")]}.items():
+        land(place["landing"], f"{name}.parquet", rows, SHOT_TYPE)
+        query = jobs.stream_goal_windows(spark, place["landing"], games, place["table"], place["checkpoint"])
+        assert len(query.lastProgress.stateOperators) == 0
+    got = jobs.goal_windows_table(place["table"]).read(spark).collect()
+    assert [tuple(r) for r in got] == [(5, dt.date(2020, 1, 5), 4, 2)]
+
+
 def test_upsert_latest_delivery_wins(spark, place):
     def app(aid, goals):
         return (aid, 1, 2, dt.date(2020, 1, 1), "PRA", goals, 0, 90, 0, 0)

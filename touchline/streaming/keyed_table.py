@@ -12,7 +12,8 @@ Layout under the table path:
 
 Reading takes the newest finished snapshot and the batches after it, and
 keeps per key the row of the highest batch, or the one that comes last by
-the table's own `order` columns. The work of a batch is
+the table's own `order` columns. A table of `totals` adds up a key's rows
+instead: its batches hold only what they add. The work of a batch is
 proportional to the batch; compaction bounds what a read has to resolve.
 """
 
@@ -39,6 +40,8 @@ class KeyedTable:
     schema: T.StructType
     #: Stored columns that rank the rows of a key, whatever batch brought them; `read` leaves them out.
     order: tuple[str, ...] = ()
+    #: Batches hold what they add to the columns beside the keys, not the current values.
+    totals: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -49,10 +52,16 @@ class KeyedTable:
         rank = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*latest_first))
         return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).select(*self.columns)
 
+    def _current(self, versions: DataFrame) -> DataFrame:
+        if not self.totals:
+            return self._latest(versions)
+        added = [F.sum(c).alias(c) for c in self.columns if c not in self.keys]
+        return versions.groupBy(*self.keys).agg(*added).select(*self.columns)
+
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, of a table with `order` only the last one per key.
 
-        Without `order` the batch must hold at most one row per key.
+        Without `order` or `totals` the batch must hold at most one row per key.
         """
         if self.order:
             rows = self._latest(rows)
@@ -94,7 +103,7 @@ class KeyedTable:
         versions = self._versions(spark)
         if versions is None:
             return spark.createDataFrame([], self.schema).drop(*self.order)
-        return self._latest(versions).drop(*self.order)
+        return self._current(versions).drop(*self.order)
 
     def compact(self, spark: SparkSession, upto: int) -> None:
         """Write the current table as of batch `upto` as a snapshot, then list it.
@@ -107,7 +116,7 @@ class KeyedTable:
         versions = self._versions(spark)
         if versions is None:
             return
-        current = self._latest(versions.where(F.col(BATCH) <= F.lit(upto)))
+        current = self._current(versions.where(F.col(BATCH) <= F.lit(upto)))
         current.write.mode("overwrite").parquet(f"{self.path}/snapshot/upto={upto}")
         spark.createDataFrame([(upto,)], "upto long").write.mode("append").parquet(f"{self.path}/_snapshots")
 
