@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import random
 import re
+from collections import Counter
+from math import log
 
 from pyspark.sql import functions as F
 
@@ -66,3 +69,56 @@ def test_copies_do_not_hide_a_revealing_word(spark):
     clean = {r.doc_id: r.text for r in privacy.without_personal(docs).collect()}
     assert all("Ortrud" not in text for text in clean.values())
     assert clean[204] == rows[204] and clean[304] == "the office of  number 0 answers at <email> soon"
+
+
+def revealed(texts):
+    """Per address, the words that reveal it, counted in plain Python."""
+    email, word = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"), re.compile(privacy.WORD)
+    words = lambda line: {w.lower() for w in word.findall(line)}
+    lines = {line for text in texts if text is not None for line in text.split("\n")}
+    n_value = Counter(value for line in lines for value in set(email.findall(line)))
+    n_word = Counter(w for line in lines for w in words(line))
+    n_both = Counter((value, w) for line in lines for value in set(email.findall(line)) for w in words(email.sub(" ", line)))
+    out = {}
+    for (value, w), n in n_both.items():
+        information = log(len(lines) / n_value[value])
+        if n >= privacy.LEAST_LINES and w in n_word and log(n * len(lines) / (max(n, n_word[w]) * n_value[value])) >= privacy.DISCLOSURE * information > 0:
+            out.setdefault(value, set()).add(w)
+    return out
+
+
+def test_revealing_words_equal_a_plain_count(spark):
+    draw = random.Random(5)
+    common, people = [f"word{k}" for k in range(30)], [f"Person{k}" for k in range(12)]
+
+    def line():
+        said = draw.choices(common, k=5)
+        k = draw.randrange(40)
+        # An accent before the address is a word only once the address is taken out.
+        return " ".join(said + ([people[k], f"é{people[k]}@mail{k}.example.com"] if k < 12 else [draw.choice(people + ["é"])] if k < 16 else []))
+
+    texts = ["\n".join(line() for _ in range(draw.randrange(1, 5))) for _ in range(600)]
+    texts += texts[:50] + ["", None, "\n\n", None]
+    docs = spark.createDataFrame([(k % 300 or None, text) for k, text in enumerate(texts)], "doc_id long, text string")
+    want = revealed(texts)
+    assert 0 < sum(map(len, want.values())) and not any("word1" in words for words in want.values())
+    got = privacy.find_personal(docs).select("doc_id", "text", "personal.email.value", "personal.term").collect()
+    assert Counter((r.doc_id, r.text) for r in got) == Counter((k % 300 or None, text) for k, text in enumerate(texts))
+    for r in got:
+        known = set().union(*[want.get(value, set()) for value in r.value])
+        told = [m for m in re.finditer(privacy.WORD, r.text or "") if m[0].lower() in known]
+        taken = [m.span() for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+", r.text or "")]
+        assert [(x.start, x.value) for x in r.term] == [(m.start(), m[0]) for m in told if all(m.end() <= start or end <= m.start() for start, end in taken)]
+
+
+def test_documents_without_values_are_not_joined(spark):
+    rows = [f"the office of Ortrud number {k} answers at ort@example.com soon" for k in range(5)] + [f"other text {k}" for k in range(200)]
+    found = privacy.find_personal(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"))
+
+    def leaves(plan, joined=False):
+        joined = joined or plan.nodeName() == "Join"
+        children = [plan.children().apply(k) for k in range(plan.children().size())]
+        return [leaf for child in children for leaf in leaves(child, joined)] or [(plan.nodeName(), joined)]
+
+    read = leaves(found._jdf.queryExecution().optimizedPlan())
+    assert [joined for name, joined in read if name == "LogicalRDD"] == [False]

op7_personal: shuffle word counts and documents with personal data, not the whole corpus

Symptom: Finding personal data shuffled the corpus about three times: 1725 MB for 0.51 GB of documents.
Evidence: Three exchanges carried text: all different lines (582 MB), all different documents (554 MB), and all documents for the join with their revealing words (566 MB). Only about one document in twenty holds a protected value.
Fix: Documents with values are stored once found, and only they are joined; the others stay where they are read. Lines are told apart by hash, and a word already too common among the lines with values is not counted over the corpus.
Effect: at 0.6 GB of input CPU 1069 -> 950 s, shuffle 2.08 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.53 GB, longest task 26 -> 31 s, peak JVM execution memory of a task 143 -> 76 MB; at 6 GB of input CPU 8674 -> 7435 s, shuffle 20.99 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 24.20 -> 25.25 GB, longest task 52 -> 76 s, peak JVM execution memory of a task 268 -> 302 MB; with hot keys, at 0.6 GB of input CPU 504 -> 414 s, shuffle 0.57 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.75 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 101 -> 69 MB.

@@ -54,15 +54,14 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lower))
 
 
-def revealing_words(docs: DataFrame) -> DataFrame:
+def revealing_words(docs: DataFrame, holders: DataFrame) -> DataFrame:
     """`value` and `word` for the words that disclose too much of a protected value.
 
-    Words count where they share a line with the value. Words, values and both
-    together are all counted in different lines of the corpus, so copies of
-    lines and documents change nothing.
+    `holders` are the texts of `docs` with protected values. Words count where
+    they share a line with the value. Words, values and both together are all
+    counted in different lines of the corpus, so copies of lines and documents
+    change nothing.
     """
-    texts = docs.select("text").where("text IS NOT NULL")
-    holders = texts.withColumn("found", protected(F.col("text"))).where(F.size(_values(F.col("found"))) > 0)
     lines = holders.select(F.explode(F.split("text", "\n")).alias("line")).select("line", _values(protected(F.col("line"))).alias("values"))
     lines = lines.where(F.size("values") > 0).groupBy(F.xxhash64("line").alias("mention")).agg(F.first("line").alias("line"), F.first("values").alias("values"))
     lines = stored(lines, "mentions")
@@ -74,16 +73,19 @@ def revealing_words(docs: DataFrame) -> DataFrame:
 
     if together.isEmpty():
         return together.select("value", "word")
-    different = texts.select(F.explode(F.split("text", "\n")).alias("line")).distinct()
-    # The empty word stands in every line and so counts them all.
-    every = F.array(F.lit(""))
-    wanted = together.select("word").union(together.select(F.lit("").alias("word"))).distinct()
-    words = different.select(F.explode(F.concat(every, _words(F.col("line")))).alias("word")).join(wanted, "word", "left_semi")
-    counts = stored(words.groupBy("word").agg(F.count(F.lit(1)).alias("n_word")), "words")
-    total = counts.where("word = ''").first().n_word
+    corpus = docs.where("text IS NOT NULL").select(F.explode(F.split("text", "\n")).alias("line"))
+    corpus = corpus.select("line", F.xxhash64("line").alias("mention"))
+    total = corpus.select("mention").distinct().count()
     information = F.log(F.lit(total) / F.col("n_value"))
     mutual = F.log(F.col("n_both") * F.lit(total) / (F.greatest("n_word", "n_both") * F.col("n_value")))
-    return together.join(counts, "word").where((information > 0) & (mutual >= DISCLOSURE * information)).select("value", "word")
+    reveals = (information > 0) & (mutual >= DISCLOSURE * information)
+
+    # The lines with values are a part of the corpus: a word too common among them is so in the whole, and needs no count there.
+    least = lines.select(F.explode(_words(F.col("line"))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
+    together = stored(together.join(least, "word", "left").where(reveals).drop("n_word"), "candidates")
+    words = corpus.select("mention", F.explode(_words(F.col("line"))).alias("word")).join(together.select("word").distinct(), "word", "left_semi")
+    counts = words.distinct().groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
+    return together.join(counts, "word").where(reveals).select("value", "word")
 
 
 def find_personal(docs: DataFrame, name: str = "personal") -> DataFrame:
@@ -94,18 +96,27 @@ def find_personal(docs: DataFrame, name: str = "personal") -> DataFrame:
     and `term`, words that reveal a value found in the same document and lie
     outside the others. Null and empty texts have none; missing ids, repeated
     rows and other columns do not matter.
+
+    Documents with protected values are stored once found. Only these can hold
+    revealing words, so all others stay where they are read. `docs` is read
+    more than once and must give the same rows each time.
     """
-    revealing = stored(revealing_words(docs).groupBy("value").agg(F.collect_set("word").alias("words")), "revealing")
+    none = F.array().cast(SPANS)
     found = docs.withColumn(name, protected(F.col("text")))
+    held = F.size(_values(F.col(name))) > 0
+    holders = stored(found.where(held), "holders")
+    revealing = stored(revealing_words(docs, holders).groupBy("value").agg(F.collect_set("word").alias("words")), "revealing")
     if revealing.isEmpty():
-        return found.withColumn(name, F.col(name).withField("term", F.array().cast(SPANS)))
+        return found.withColumn(name, F.col(name).withField("term", none))
     identity = F.xxhash64("text")
-    terms = docs.select("text").distinct().select(identity.alias("_text"), F.explode(_values(protected(F.col("text")))).alias("value"))
+    terms = holders.select(identity.alias("_text"), F.explode(_values(F.col(name))).alias("value")).distinct()
     terms = terms.join(revealing, "value").groupBy("_text").agg(F.array_distinct(F.flatten(F.collect_list("words"))).alias("_words"))
-    found = found.join(terms, identity == F.col("_text"), "left")
+    holders = holders.join(terms, identity == F.col("_text"), "left")
     told = matches(F.when(F.col("_words").isNotNull(), F.col("text")), WORD, lambda x: F.array_contains("_words", F.lower(x)))
     known = F.concat(*[F.col(name)[kind] for kind in KINDS])
-    return found.withColumn(name, F.col(name).withField("term", F.filter(told, lambda x: ~overlaps(known, x)))).drop("_text", "_words")
+    holders = holders.withColumn(name, F.col(name).withField("term", F.filter(told, lambda x: ~overlaps(known, x)))).drop("_text", "_words")
+    others = found.where(~held).withColumn(name, F.struct(*[none.alias(kind) for kind in (*KINDS, "term")]))
+    return others.union(holders)
 
 
 def personal_spans(found: Column, *kinds: str) -> Column:
