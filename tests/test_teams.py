@@ -53,6 +53,24 @@ def test_expected_points_by_playing_through_all_shots(spark, sf, duck):
     assert all(got[k] == pytest.approx(tuple(want[k])) for k in want)
 
 
+def test_expected_points_of_repeated_and_incomplete_matches(spark):
+    match = "gameID long, leagueID int, season int, homeTeamID long, awayTeamID long, homeGoals int, awayGoals int"
+    games = spark.createDataFrame([
+        (1, 1, 2020, 10, 11, 2, 1), (1, 1, 2020, 10, 11, 2, 1), (2, 1, 2020, 10, None, 0, 0), (3, 1, 2020, 10, 11, 0, 0), (None, 1, 2020, 10, 11, 5, 0),
+    ], match)
+    shots = spark.createDataFrame([
+        (1, 100, "Goal", 0.5), (1, 100, "Goal", 0.5), (2, 100, None, 0.25), (3, 100, "OwnGoal", 0.5), (3, 100, "Goal", None), (None, 100, "Goal", 0.5), (1, None, "Goal", 0.5),
+    ], "gameID long, shooterID long, shotResult string, xGoal double")
+    lineups = spark.createDataFrame([(1, 100, 10), (1, 100, 10), (2, 100, 10), (3, 100, 10), (None, 100, 10)], "gameID long, playerID long, teamID long")
+    found = teams.expected_points(games, shots, lineups)
+    assert {tuple(r) for r in found.collect()} == {(1, 2020, 10, 3, 7, 2 * (3 * 0.75 + 0.25) + 3 * 0.25 + 0.75), (1, 2020, 11, 2, 0, 2 * 0.25), (1, 2020, None, 1, 1, 0.75)}
+
+
+def test_expected_points_take_the_shots_once(spark, sf):
+    read = teams.run_expected_points(spark, sf)._jdf.queryExecution().optimizedPlan().collectLeaves()
+    assert sum("xGoal" in read.apply(k).toString() for k in range(read.size())) == 1
+
+
 def test_strengths_maximise_the_penalised_likelihood(spark, sf, duck):
     fitted = forecast.fit_strengths(read_table(spark, sf, "fd_games").where("season < 2021"))
     place = {team: k for k, team in enumerate(fitted.teams)}

expected_points: shuffle the chances of a match once for both teams

Symptom: The job wrote 147 MB and read 181 MB of shuffle data for 0.06 GB of tables.
Evidence: Every shot's chance was shuffled for its own team, read again for the opponent, and half of the matches' goal distributions were then shuffled a second time to meet the other half.
Fix: The chances are dealt out by match once they have a team. Both teams' distributions are worked out there and meet the match in one join instead of two.
Effect: at 1 GB of input CPU 517 -> 389 s, shuffle 1.36 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 2130 -> 1402 s, shuffle 9.32 -> 7.33 GB, spill 0.69 -> 0.63 GB, read 1.91 -> 1.91 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 1996 -> 1996 MB; with hot keys, at 1 GB of input CPU 367 -> 361 s, shuffle 0.96 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -114,9 +114,12 @@ def expected_points(games: DataFrame, shots: DataFrame, lineups: DataFrame) -> D
     counted shot are left out.
     """
     counted = shots.where(_not_own_goal() & present(F.col("xGoal")) & F.col("xGoal").between(0, 1))
-    goals = team_shots(counted, lineups, games).groupBy("gameID", "teamID").agg(goal_distribution(F.collect_list("xGoal")).alias("goals"))
-    own, other = goals.toDF("gameID", "teamID", "_own"), goals.toDF("gameID", "opponentID", "_other")
-    sides = match_sides(games).join(own, ["gameID", "teamID"], "left").join(other, ["gameID", "opponentID"], "left")
+    # Once together by match, the chances need no further shuffle to be grouped by team or joined with the match.
+    chances = team_shots(counted, lineups, games).select("gameID", "teamID", "xGoal").repartition("gameID")
+    goals = chances.groupBy("gameID", "teamID").agg(goal_distribution(F.collect_list("xGoal")).alias("goals"))
+    by_team = goals.groupBy("gameID").agg(F.map_from_entries(F.collect_list(F.struct("teamID", "goals"))).alias("_by_team"))
+    sides = match_sides(games).join(by_team, "gameID")
+    sides = sides.withColumns({"_own": F.col("_by_team")[F.col("teamID")], "_other": F.col("_by_team")[F.col("opponentID")]})
     sides = sides.where(F.col("_own").isNotNull() | F.col("_other").isNotNull())
     none = F.array(F.lit(1.0))
     sides = sides.withColumns({"_own": F.coalesce("_own", none), "_other": F.coalesce("_other", none)})
